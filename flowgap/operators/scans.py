@@ -123,3 +123,25 @@ def neighbour(
 
 def null_of(dtype: T.DataType) -> Column:
     return F.lit(None).cast(dtype)
+
+
+def running_index(df: DataFrame, keys: list[str], order: str, bucket_bits: int = FRAME_BUCKET_BITS) -> DataFrame:
+    """Add ``_index``: the 0-based position of each row per key in ``order`` (unique per key).
+
+    Counts per bucket of ``order`` are summed across buckets with a small
+    window, and positions within a bucket come from ``row_number``, so no
+    task sees more than one bucket of one key.
+    """
+    based = df.withColumn("_b", F.shiftright(order, bucket_bits))
+    counts = based.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        *keys, "_b",
+        F.coalesce(
+            F.sum("_n").over(Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_off"),
+    )
+    inner = F.row_number().over(Window.partitionBy(*keys, "_b").orderBy(order)) - 1
+    return based.withColumn("_in", inner).join(offsets, [*keys, "_b"]).withColumn(
+        "_index", (F.col("_off") + F.col("_in")).cast("bigint")
+    ).drop("_b", "_in", "_off")
