@@ -51,17 +51,19 @@ def extreme_beyond(
 
     Equal positions are collapsed by a partial aggregation before any
     shuffle, so a position repeated by a large share of rows costs one row.
+    The two sides are combined with a full outer join on the position rather
+    than a union: an aggregate over a union of inputs that are each
+    hash-partitioned can be planned without an exchange although the union
+    does not co-locate its inputs' partitions, which splits groups.
     """
-    vtype = values.schema["value"].dataType
     agg = F.max if largest else F.min
     pick = F.greatest if largest else F.least
     order = F.desc if above else F.asc
-    entries = values.select(*keys, "pos", F.col("value").alias("_v"), F.lit(False).alias("_q")).unionByName(
-        queries.select(*keys, "pos", F.lit(None).cast(vtype).alias("_v"), F.lit(True).alias("_q"))
-    )
+    held = values.groupBy(*keys, "pos").agg(agg("value").alias("_v"))
+    asked = queries.select(*keys, "pos").distinct().withColumn("_q", F.lit(True))
     points = (
-        entries.groupBy(*keys, "pos")
-        .agg(agg("_v").alias("_v"), F.max("_q").alias("_q"))
+        held.join(asked, [*keys, "pos"], "full")
+        .withColumn("_q", F.coalesce(F.col("_q"), F.lit(False)))
         .withColumn("_b", F.shiftright("pos", bucket_bits))
     )
     before = (Window.unboundedPreceding, -1)
