@@ -6,6 +6,7 @@ import datetime
 import math
 import os
 import sys
+import tempfile
 from pathlib import Path
 
 import pytest
@@ -28,6 +29,8 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        # Job outputs of each test session go to a fresh folder.
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="flowgap-tests-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
