@@ -86,3 +86,48 @@ def test_decode_streams_directions_and_unsigned_numbers(spark):
     # ('10.0.0.10' sorts before '10.0.0.2' and '10.0.0.9' as text) is the sender.
     assert [rows[(1, f)].sent for f in range(4)] == [True, False, False, False]
     assert [rows[(2, f)].sent for f in range(4)] == [False, True, False, True]
+
+
+def reference_decode(content: bytes, local: str | None) -> list[tuple]:
+    """Straightforward single-file decoder used only to check the Spark job."""
+    import struct as st
+
+    magic = content[:4]
+    order = "<" if st.unpack("<I", magic)[0] in (0xA1B2C3D4, 0xA1B23C4D) else ">"
+    nano = st.unpack(order + "I", magic)[0] == 0xA1B23C4D
+    off, out, streams = 24, [], {}
+    while off + 16 <= len(content):
+        sec, frac, incl, _ = st.unpack_from(order + "IIII", content, off)
+        if off + 16 + incl > len(content):
+            break
+        frame = content[off + 16: off + 16 + incl]
+        off += 16 + incl
+        if len(frame) < 34 or st.unpack(">H", frame[12:14])[0] != 0x0800 or frame[23] != 6:
+            continue
+        ihl = (frame[14] & 15) * 4
+        t = 14 + ihl
+        src = ".".join(str(b) for b in frame[26:30])
+        dst = ".".join(str(b) for b in frame[30:34])
+        sport, dport, seq, ack = st.unpack_from(">HHII", frame, t)
+        flags = frame[t + 13]
+        key = tuple(sorted([(src, sport), (dst, dport)]))
+        stream = streams.setdefault(key, len(streams))
+        sent = src == local if local is not None else (src, sport) == key[0]
+        ts = sec * 1_000_000 + (frac // 1000 if nano else frac)
+        out.append((len(out), ts, stream, sent, seq, bool(flags & 0x10), ack, src, dst, sport, dport))
+    return out
+
+
+def test_decode_matches_reference_decoder_on_stored_captures(spark, odd):
+    from flowgap.sources.interfaces import local_address
+
+    files = spark.read.parquet(f"{odd}/pcap_files.parquet")
+    listings = spark.read.parquet(f"{odd}/interface_listings.parquet")
+    local = {r.experiment_dir: r.local_ip for r in local_address(listings).collect()}
+    want = []
+    for r in files.collect():
+        for row in reference_decode(bytes(r.content), local.get(r.path.rsplit("/", 1)[0])):
+            want.append((r.capture_id, *row))
+    got = [tuple(r) for r in decode(files, listings).collect()]
+    assert sorted(got) == sorted(want)
+    assert len(got) > 0
