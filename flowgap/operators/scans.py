@@ -102,25 +102,24 @@ def neighbour(
     deterministic result.
     """
     ordered = [F.col(c) for c in order]
-    based = df.withColumn("_b", bucket)
-    d = based
     w_in = Window.partitionBy(*keys, "_b").orderBy(*ordered)
     shift = F.lead if following else F.lag
-    for v in values:
-        d = d.withColumn(f"_nb_{v}", shift(v).over(w_in))
-    d = d.withColumn("_edge", shift(F.lit(1)).over(w_in).isNull())
-    edge_row = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)], *[F.col(v) for v in values])
-    # The first row of each bucket (for a following neighbour) or its last row (for a previous one).
-    heads = based.groupBy(*keys, "_b").agg(
-        (F.min if following else F.max)(edge_row).alias("_head")
+    facing = F.lag if following else F.lead
+    d = df.withColumn("_b", bucket).select(
+        "*",
+        *[shift(v).over(w_in).alias(f"_nb_{v}") for v in values],
+        shift(F.lit(1)).over(w_in).isNull().alias("_edge"),
+        # The row the neighbouring bucket needs: this bucket's first row (or last, looking back).
+        facing(F.lit(1)).over(w_in).isNull().alias("_head"),
     )
-    heads = heads.select(
-        *keys, "_b", shift("_head").over(Window.partitionBy(*keys).orderBy("_b")).alias("_across")
+    heads = d.filter(F.col("_head")).select(
+        *keys, "_b",
+        shift(F.struct(*[F.col(v) for v in values])).over(Window.partitionBy(*keys).orderBy("_b")).alias("_across"),
     )
     d = d.join(heads, [*keys, "_b"], "left")
     for v in values:
         d = d.withColumn(prefix + v, F.when(F.col("_edge"), F.col("_across")[v]).otherwise(F.col(f"_nb_{v}")))
-    return d.drop("_b", "_edge", "_across", *[f"_nb_{v}" for v in values])
+    return d.drop("_b", "_edge", "_head", "_across", *[f"_nb_{v}" for v in values])
 
 
 def null_of(dtype: T.DataType) -> Column:
