@@ -83,6 +83,11 @@ def extreme_beyond(
     )
 
 
+# Coarsening of the bucket index at each further level of the neighbour scan:
+# 2^12 first-level buckets per next-level bucket (about 71 minutes of time slices).
+COARSER_BITS = (12,)
+
+
 def neighbour(
     df: DataFrame,
     keys: list[str],
@@ -92,6 +97,8 @@ def neighbour(
     *,
     following: bool,
     prefix: str,
+    coarser: tuple[int, ...] = COARSER_BITS,
+    _level: int = 0,
 ) -> DataFrame:
     """Add ``prefix + v`` holding v of the next (or previous) row per key in ``order``.
 
@@ -100,26 +107,39 @@ def neighbour(
     order within a key is the order of ``(bucket, order)``. The first (or
     last) row of a key gets nulls. ``order`` must be total within a key for a
     deterministic result.
+
+    Rows next to a bucket edge take their neighbour from the adjacent
+    non-empty bucket. That per-bucket table can itself be large (a sparse
+    connection has about one row per bucket), so the same scan is applied to
+    it with buckets ``2**coarser[0]`` times wider, and so on; only the last
+    level is a window over the whole key, on a table whose size is bounded by
+    the key's time span (or frame range) over the coarsest width.
     """
+    b, nb, edge, head, across, hv = (f"_b{_level}", f"_nb{_level}_", f"_edge{_level}", f"_head{_level}",
+                                     f"_across{_level}", f"_hv{_level}")
     ordered = [F.col(c) for c in order]
-    w_in = Window.partitionBy(*keys, "_b").orderBy(*ordered)
+    w_in = Window.partitionBy(*keys, b).orderBy(*ordered)
     shift = F.lead if following else F.lag
     facing = F.lag if following else F.lead
-    d = df.withColumn("_b", bucket).select(
+    d = df.withColumn(b, bucket).select(
         "*",
-        *[shift(v).over(w_in).alias(f"_nb_{v}") for v in values],
-        shift(F.lit(1)).over(w_in).isNull().alias("_edge"),
+        *[shift(v).over(w_in).alias(nb + v) for v in values],
+        shift(F.lit(1)).over(w_in).isNull().alias(edge),
         # The row the neighbouring bucket needs: this bucket's first row (or last, looking back).
-        facing(F.lit(1)).over(w_in).isNull().alias("_head"),
-    )
-    heads = d.filter(F.col("_head")).select(
-        *keys, "_b",
-        shift(F.struct(*[F.col(v) for v in values])).over(Window.partitionBy(*keys).orderBy("_b")).alias("_across"),
+        facing(F.lit(1)).over(w_in).isNull().alias(head),
     )
-    d = d.join(heads, [*keys, "_b"], "left")
+    heads = d.filter(F.col(head)).select(*keys, b, F.struct(*[F.col(v) for v in values]).alias(hv))
+    if coarser:
+        heads = neighbour(
+            heads, keys, [b], [hv], F.shiftright(b, coarser[0]), following=following, prefix="_x",
+            coarser=coarser[1:], _level=_level + 1,
+        ).select(*keys, b, F.col("_x" + hv).alias(across))
+    else:
+        heads = heads.select(*keys, b, shift(hv).over(Window.partitionBy(*keys).orderBy(b)).alias(across))
+    d = d.join(heads, [*keys, b], "left")
     for v in values:
-        d = d.withColumn(prefix + v, F.when(F.col("_edge"), F.col("_across")[v]).otherwise(F.col(f"_nb_{v}")))
-    return d.drop("_b", "_edge", "_head", "_across", *[f"_nb_{v}" for v in values])
+        d = d.withColumn(prefix + v, F.when(F.col(edge), F.col(across)[v]).otherwise(F.col(nb + v)))
+    return d.drop(b, edge, head, across, *[nb + v for v in values])
 
 
 def null_of(dtype: T.DataType) -> Column:

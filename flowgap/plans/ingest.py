@@ -148,13 +148,20 @@ def load_packet_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
                          "acknum", "lbw")
 
 
+# Frames per exported CSV file of one capture (2^24, about 16 million rows).
+FRAMES_PER_FILE_BITS = 24
+
+
 def export_packet_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each listed capture's distinct packets as one CSV without endpoint columns.
 
     Files go to ``<out>/capture_id=<id>/`` with header
     ``timestamp,stream,sent,seqnum,ack,acknum,lbw`` and booleans as
-    ``True``/``False``. Captures whose folder already exists are skipped.
-    Returns every exported row in the folder.
+    ``True``/``False``, rows in frame order. A capture of up to
+    2^24 frames is one file; a larger one is split into
+    consecutive frame ranges written by separate tasks, so one very large
+    capture does not serialize the export. Captures whose folder already
+    exists are skipped. Returns every exported row in the folder.
     """
     out = out_dir or output_dir(spark, "export_packet_csv", data_dir)
     params = experiment_params(tables.capture_files(spark, data_dir)).select("capture_id", "lbw")
@@ -168,7 +175,9 @@ def export_packet_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     def text_bool(c: str):
         return F.when(F.col(c), F.lit("True")).otherwise(F.lit("False"))
 
-    rows.repartition("capture_id").sortWithinPartitions("capture_id", "frame_no").select(
+    rows.repartition("capture_id", F.shiftright("frame_no", FRAMES_PER_FILE_BITS)).sortWithinPartitions(
+        "capture_id", "frame_no"
+    ).select(
         "capture_id", F.col("timestamp_us").alias("timestamp"), "stream", text_bool("sent").alias("sent"), "seqnum",
         text_bool("ack").alias("ack"), "acknum", "lbw",
     ).write.mode("append").partitionBy("capture_id").option("header", True).csv(out)
