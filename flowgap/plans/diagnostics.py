@@ -13,7 +13,7 @@ from flowgap.operators.matching import match_acks
 from flowgap.operators.packets import distinct_packets
 from flowgap.plans.packets import late_rows
 from flowgap.plans.reduction import forward_summary_rows
-from flowgap.session import output_dir
+from flowgap.session import materialize, output_dir
 from flowgap.sources import tables
 
 CONNECTION = ["capture_id", "stream"]
@@ -43,7 +43,7 @@ def check_sequences(gaps: DataFrame) -> DataFrame:
 def sequence_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per connection, whether any sent segment went backwards; offending rows written in time order."""
     out = out_dir or output_dir(spark, "sequence_check", data_dir)
-    gaps = backward_gap_rows(spark, data_dir)
+    gaps = materialize(backward_gap_rows(spark, data_dir))
     gaps.filter(F.col("seqlength") < 0).select(
         *CONNECTION, "timestamp_us", "prev_ts_us", "seqnum", "prev_seqnum", "seqlength", "gin_us"
     ).orderBy(*CONNECTION, "timestamp_us", "seqnum").write.mode("overwrite").parquet(f"{out}/offending")
@@ -212,7 +212,7 @@ def stream_profile(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = out_dir or output_dir(spark, "stream_profile", data_dir)
     gaps = backward_gap_rows(spark, data_dir)
     passing = check_sequences(gaps).filter("passed").select(*CONNECTION)
-    ok = gaps.join(passing, CONNECTION, "left_semi")
+    ok = materialize(gaps.join(passing, CONNECTION, "left_semi"))
     histogram(ok).write.mode("overwrite").parquet(f"{out}/histogram")
     density(ok).write.mode("overwrite").parquet(f"{out}/density")
     ratios(ok).write.mode("overwrite").parquet(f"{out}/ratios")

@@ -28,6 +28,12 @@ SUMMARY_SCHEMA = (
 )
 
 
+BACKWARD_SUMMARY_SCHEMA = (
+    "capture_id bigint, stream bigint, lbw bigint, l_mode double, gin_mode double, gack_mode double, "
+    "l_median double, gin_median double, gack_median double"
+)
+
+
 def _packets(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.packets(
         spark, data_dir, ["capture_id", "stream", "timestamp_us", "sent", "seqnum", "acknum", "src_port", "dst_port"]
@@ -137,10 +143,11 @@ def backward_summary(spark: SparkSession, data_dir: str, links: list[int] | None
     gaps = backward_gap_rows(pk).join(chosen, "capture_id")
     gaps.write.mode("overwrite").partitionBy("lbw").parquet(f"{out}/gaps")
     stored = spark.read.parquet(f"{out}/gaps")
-    summary = summarize_gaps(stored, ["capture_id", "stream", "lbw"], seconds=False)
+    cols = ["capture_id", "stream", "lbw", "l_mode", "gin_mode", "gack_mode", "l_median", "gin_median",
+            "gack_median"]
+    summary = summarize_gaps(stored, ["capture_id", "stream", "lbw"], seconds=False).select(*cols)
     summary.write.mode("overwrite").option("header", True).csv(f"{out}/summaries")
-    return summary.select("capture_id", "stream", "lbw", "l_mode", "gin_mode", "gack_mode",
-                          "l_median", "gin_median", "gack_median")
+    return spark.read.schema(BACKWARD_SUMMARY_SCHEMA).option("header", True).csv(f"{out}/summaries")
 
 
 def gap_quantiles_approx(spark: SparkSession, data_dir: str, port: int = SERVICE_PORT,
