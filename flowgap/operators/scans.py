@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Sequence and ACK numbers are 32-bit; 2^16 buckets of 2^16 positions each.
 SEQ_BUCKET_BITS = 16
@@ -142,10 +141,6 @@ def neighbour(
     return d.drop(b, edge, head, across, *[nb + v for v in values])
 
 
-def null_of(dtype: T.DataType) -> Column:
-    return F.lit(None).cast(dtype)
-
-
 def running_index(df: DataFrame, keys: list[str], order: str, bucket_bits: int = FRAME_BUCKET_BITS) -> DataFrame:
     """Add ``_index``: the 0-based position of each row per key in ``order`` (unique per key).
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from flowgap.operators import gaps as G
 from flowgap.operators.matching import match_acks as _match_acks
-from flowgap.operators.packets import distinct_packets
 from flowgap.operators.summary import gap_medians as _gap_medians
 from flowgap.operators.summary import gap_modes as _gap_modes
 from flowgap.operators.summary import summarize_gaps
@@ -16,8 +15,6 @@ from flowgap.sources import tables
 from flowgap.sources.catalog import experiment_params
 
 SERVICE_PORT = 1024
-MATCH_COLUMNS = ["capture_id", "stream", "timestamp_us", "seqnum", "sent", "ack_ts_us", "src_port", "dst_port",
-                 "acknum"]
 SUMMARY_COLUMNS = [
     "capture_id", "stream", "experiment", "lbw", "l_mode", "gin_mode", "gack_mode",
     "l_median", "gin_median", "gack_median", "main_flow_bw",
@@ -26,8 +23,6 @@ SUMMARY_SCHEMA = (
     "capture_id bigint, stream bigint, experiment string, l_mode double, gin_mode double, gack_mode double, "
     "l_median double, gin_median double, gack_median double, main_flow_bw bigint, lbw bigint"
 )
-
-
 BACKWARD_SUMMARY_SCHEMA = (
     "capture_id bigint, stream bigint, lbw bigint, l_mode double, gin_mode double, gack_mode double, "
     "l_median double, gin_median double, gack_median double"
@@ -178,7 +173,3 @@ def gap_quantiles_approx(spark: SparkSession, data_dir: str, port: int = SERVICE
         F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("q"),
         F.col("value").cast("bigint").alias("value"), "n",
     )
-
-
-def dedup_packets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_packets(tables.packets(spark, data_dir))
