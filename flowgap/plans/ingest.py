@@ -10,7 +10,7 @@ from flowgap.operators import connections as C
 from flowgap.operators.scans import running_index
 from flowgap.plans.model import GAP_STATS, OLDER_LAYOUT_FILE
 from flowgap.plans.reduction import backward_gap_rows, forward_summary_rows
-from flowgap.session import output_dir, path_exists
+from flowgap.session import materialize, output_dir, path_exists
 from flowgap.sources import pcap, tables
 from flowgap.sources.catalog import experiment_params
 from flowgap.sources.interfaces import local_address
@@ -21,20 +21,30 @@ PACKET_OUTPUT = tables.PACKET_COLUMNS
 # Raw captures ---------------------------------------------------------------------------------
 
 
-def frames_of(pcap_files: DataFrame) -> DataFrame:
+def read_records(pcap_files: DataFrame) -> DataFrame:
+    """Records of the capture files, split once and stored in the shared checkpoint folder.
+
+    Several steps read the records (frame numbering, connection ranking,
+    the error report); storing them once keeps the Python walk over the
+    files to a single pass.
+    """
+    return materialize(pcap.split_records(pcap_files))
+
+
+def frames_of(records: DataFrame) -> DataFrame:
     """IPv4 TCP frames numbered from 0 per capture in file order (``frame_no``)."""
-    tcp = pcap.tcp_headers(pcap.link_census(pcap.split_records(pcap_files)))
+    tcp = pcap.tcp_headers(pcap.link_census(records))
     return running_index(tcp, ["capture_id"], "record_no").withColumnRenamed("_index", "frame_no")
 
 
-def decode(pcap_files: DataFrame, listings: DataFrame) -> DataFrame:
-    """Packet rows of raw captures: connection numbers by first appearance and directions.
+def decode(records: DataFrame, listings: DataFrame) -> DataFrame:
+    """Packet rows of raw captures (from :func:`read_records`): connection numbers and directions.
 
     The local address comes from the listing of each file's directory (the
     first interface that is not the loopback); without one, the source of a
     packet is local when it is the lower endpoint of its connection.
     """
-    frames = C.with_connection_key(frames_of(pcap_files))
+    frames = C.with_connection_key(frames_of(records))
     numbered = C.assign_streams(frames)
     local = local_address(listings)
     with_local = numbered.withColumn("experiment_dir", parent_dir(F.col("path"))).join(
@@ -56,7 +66,7 @@ def pcap_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tcp_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """IPv4 TCP frames of raw captures with their header fields."""
-    return frames_of(tables.pcap_files(spark, data_dir)).select(
+    return frames_of(read_records(tables.pcap_files(spark, data_dir))).select(
         "capture_id", "frame_no", "timestamp_us", "src", "dst", "src_port", "dst_port", "seqnum", "acknum",
         "ack", "syn",
     )
@@ -64,7 +74,7 @@ def tcp_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connection numbers of raw captures, 0, 1, ... by first frame."""
-    frames = C.with_connection_key(frames_of(tables.pcap_files(spark, data_dir)))
+    frames = C.with_connection_key(frames_of(read_records(tables.pcap_files(spark, data_dir))))
     return C.assign_streams(frames).select("capture_id", "frame_no", "stream")
 
 
@@ -76,9 +86,9 @@ def decode_captures(spark: SparkSession, data_dir: str, out_dir: str | None = No
     stored packets.
     """
     out = out_dir or output_dir(spark, "decode_captures", data_dir)
-    files = tables.pcap_files(spark, data_dir)
-    decode(files, tables.interface_listings(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/packets")
-    pcap.split_records(files).filter(F.col("error").isNotNull()).select("capture_id", "path", "error").write.mode(
+    records = read_records(tables.pcap_files(spark, data_dir))
+    decode(records, tables.interface_listings(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/packets")
+    records.filter(F.col("error").isNotNull()).select("capture_id", "path", "error").write.mode(
         "overwrite"
     ).parquet(f"{out}/failed")
     return spark.read.parquet(f"{out}/packets").select(*PACKET_OUTPUT)

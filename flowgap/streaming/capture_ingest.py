@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowgap.plans.ingest import decode
+from flowgap.plans.ingest import decode, read_records
 from flowgap.sources import tables
 
 PCAP_SCHEMA = "capture_id bigint, path string, content binary"
@@ -29,7 +29,7 @@ def run_ingest(spark: SparkSession, source_dir: str, listings: DataFrame, sink_d
     files = reader.parquet(source_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        decode(batch, listings).write.mode("overwrite").parquet(f"{sink_dir}/batch={batch_id}")
+        decode(read_records(batch), listings).write.mode("overwrite").parquet(f"{sink_dir}/batch={batch_id}")
 
     query = (
         files.writeStream.foreachBatch(write_batch)

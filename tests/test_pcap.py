@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import struct
 
-from flowgap.plans.ingest import decode, frames_of
+from flowgap.plans.ingest import decode, frames_of, read_records
 from flowgap.sources.pcap import link_census, split_records
 
 
@@ -55,7 +55,7 @@ def test_records_and_census(spark):
         assert census[(cid, 2)][:2] == (0x0800, 17)
         assert census[(cid, 3)][:2] == (0x86DD, None)
     assert (2, 4) not in census
-    assert frames_of(files.filter("capture_id = 4")).count() == 0
+    assert frames_of(read_records(files.filter("capture_id = 4"))).count() == 0
 
 
 def test_decode_streams_directions_and_unsigned_numbers(spark):
@@ -75,7 +75,7 @@ def test_decode_streams_directions_and_unsigned_numbers(spark):
         [("/e/x", "lo: flags=73<UP>  mtu 65536\n        inet 127.0.0.1\n\neth0: flags=1  mtu 1500\n        inet 10.0.0.9\n\n")],
         "experiment_dir string, listing string",
     )
-    rows = {(r.capture_id, r.frame_no): r for r in decode(files, listings).collect()}
+    rows = {(r.capture_id, r.frame_no): r for r in decode(read_records(files), listings).collect()}
     assert len(rows) == 8
     for cid in (1, 2):
         assert [rows[(cid, f)].stream for f in range(4)] == [0, 0, 1, 1]
@@ -128,6 +128,6 @@ def test_decode_matches_reference_decoder_on_stored_captures(spark, odd):
     for r in files.collect():
         for row in reference_decode(bytes(r.content), local.get(r.path.rsplit("/", 1)[0])):
             want.append((r.capture_id, *row))
-    got = [tuple(r) for r in decode(files, listings).collect()]
+    got = [tuple(r) for r in decode(read_records(files), listings).collect()]
     assert sorted(got) == sorted(want)
     assert len(got) > 0
