@@ -16,6 +16,8 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[int, str] = {}
+# Layout version of stored job outputs; a new layout never reads state written by an older one.
+OUTPUT_LAYOUT = "layout-2"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -53,7 +55,7 @@ def dataset_key(data_dir: str) -> str:
 
 def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """Stable output folder of ``job`` over the tables in ``data_dir``."""
-    return f"{shared_root(spark)}/flowgap/{job}/{dataset_key(data_dir)}"
+    return f"{shared_root(spark)}/flowgap/{OUTPUT_LAYOUT}/{job}/{dataset_key(data_dir)}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
