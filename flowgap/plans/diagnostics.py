@@ -30,7 +30,7 @@ def backward_gap_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_sequences(gaps: DataFrame) -> DataFrame:
-    """Per connection: rows, rows with negative length, verdict and first offending time."""
+    """Per connection: rows, rows with negative length, pass/fail result and first offending time."""
     neg = F.col("seqlength") < 0
     return gaps.groupBy(*CONNECTION).agg(
         F.count(F.lit(1)).alias("n_rows"),
