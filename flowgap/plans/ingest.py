@@ -94,6 +94,15 @@ def decode_captures(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return spark.read.parquet(f"{out}/packets").select(*PACKET_OUTPUT)
 
 
+def decode_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw capture files that cannot be decoded, with the reason (not a pcap file, too short, ...).
+
+    Decoding never fails on such a file; this report is how they are found.
+    """
+    records = pcap.split_records(tables.pcap_files(spark, data_dir))
+    return records.filter(F.col("error").isNotNull()).select("capture_id", "path", "error")
+
+
 # Packet CSV exports ---------------------------------------------------------------------------
 
 INTEGER_TEXT = r"^[+-]?[0-9]+(\.0*)?$"

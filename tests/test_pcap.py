@@ -131,3 +131,14 @@ def test_decode_matches_reference_decoder_on_stored_captures(spark, odd):
     got = [tuple(r) for r in decode(read_records(files), listings).collect()]
     assert sorted(got) == sorted(want)
     assert len(got) > 0
+
+
+def test_decode_errors_lists_unreadable_files(spark):
+    files = spark.createDataFrame(
+        [(1, "/e/a/dumpfile1", pcap([tcp_frame("10.0.0.2", 1, "10.0.0.3", 2, 3, 4)])),
+         (2, "/e/a/dumpfile2", b"\x00" * 10), (3, "/e/a/dumpfile3", b"\x01" * 64)],
+        "capture_id bigint, path string, content binary",
+    )
+    errors = {r.capture_id: r.error for r in split_records(files).filter("error is not null").collect()}
+    assert set(errors) == {2, 3}
+    assert "too short" in errors[2] and "magic" in errors[3]
