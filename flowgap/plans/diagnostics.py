@@ -26,6 +26,7 @@ GRID_CUT = 3
 
 
 def backward_gap_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backward gap rows of all stored packets (the input of every diagnostic here)."""
     return G.backward_gaps(match_acks(tables.packets(spark, data_dir, MATCH_INPUT), None))
 
 
