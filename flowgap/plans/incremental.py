@@ -86,6 +86,15 @@ def resume_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return committed_summaries(spark, state)
 
 
+def _existing_files(spark: SparkSession, out: str) -> set[str]:
+    """Summary files already in ``out`` (``<lbw>/<name>_aggs.csv``), from one listing."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{out}/*/*_aggs.csv")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    return {f"{s.getPath().getParent().getName()}/{s.getPath().getName()}" for s in found}
+
+
 def summarize_capture(spark: SparkSession, data_dir: str, path: str | None = None, out_dir: str | None = None,
                       port: int = SERVICE_PORT) -> DataFrame:
     """Forward summaries of one capture path (every listed capture when ``path`` is None).
@@ -103,7 +112,8 @@ def summarize_capture(spark: SparkSession, data_dir: str, path: str | None = Non
     named = names.filter(F.col("summary_name").isNotNull()).select("capture_id", "summary_name").collect()
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    todo = [r for r in named if not path_exists(spark, f"{out}/{r.summary_name}")]
+    existing = _existing_files(spark, out)
+    todo = [r for r in named if r.summary_name not in existing]
     if todo:
         ids = spark.createDataFrame([(r.capture_id,) for r in todo], "capture_id bigint")
         packets = tables.packets(spark, data_dir, MATCH_INPUT).join(ids, "capture_id", "left_semi")
@@ -122,7 +132,8 @@ def summarize_capture(spark: SparkSession, data_dir: str, path: str | None = Non
             target = jvm.org.apache.hadoop.fs.Path(f"{out}/{r.summary_name}")
             fs.mkdirs(target.getParent())
             fs.rename(parts[0], target)
-    files = [f"{out}/{r.summary_name}" for r in named if path_exists(spark, f"{out}/{r.summary_name}")]
+    existing = _existing_files(spark, out)
+    files = [f"{out}/{r.summary_name}" for r in named if r.summary_name in existing]
     if not files:
         return spark.createDataFrame([], SUMMARY_SCHEMA).select(*SUMMARY_COLUMNS)
     return spark.read.schema(FILE_SCHEMA).option("header", True).csv(files).select(*SUMMARY_COLUMNS)
