@@ -167,6 +167,17 @@ def load_packet_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
                          "acknum", "lbw")
 
 
+def _exported_captures(spark: SparkSession, out: str) -> list[int]:
+    """Captures that already have a folder of exported rows, from one directory listing."""
+    if not path_exists(spark, out):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(out)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
+    return [int(n.split("=", 1)[1]) for n in names if n.startswith("capture_id=")]
+
+
 # Frames per exported CSV file of one capture (2^24, about 16 million rows).
 FRAMES_PER_FILE_BITS = 24
 
@@ -184,9 +195,10 @@ def export_packet_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out = out_dir or output_dir(spark, "export_packet_csv", data_dir)
     params = experiment_params(tables.capture_files(spark, data_dir)).select("capture_id", "lbw")
-    if path_exists(spark, out):
-        done = spark.read.option("header", True).csv(out).select(F.col("capture_id").cast("bigint")).distinct()
-        params = params.join(done, "capture_id", "left_anti")
+    done = _exported_captures(spark, out)
+    if done:
+        params = params.join(spark.createDataFrame([(c,) for c in done], "capture_id bigint"), "capture_id",
+                             "left_anti")
     pk = tables.packets(spark, data_dir, ["capture_id", "frame_no", "timestamp_us", "stream", "sent", "seqnum",
                                           "ack", "acknum"]).dropDuplicates(["capture_id", "frame_no"])
     rows = pk.join(params, "capture_id")
