@@ -87,9 +87,10 @@ def histogram(gaps: DataFrame, bins: int | None = None) -> DataFrame:
     """
     series = _long_series(gaps)
     counts = series.groupBy(*CONNECTION, "metric", "v").agg(F.count(F.lit(1)).alias("c"))
-    stats = series.groupBy(*CONNECTION, "metric").agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
-        F.percentile("v", [0.25, 0.75]).alias("q"),
+    # Statistics from the value counts: percentiles weighted by each value's frequency.
+    stats = counts.groupBy(*CONNECTION, "metric").agg(
+        F.sum("c").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
+        F.percentile("v", [0.25, 0.75], F.col("c")).alias("q"),
     )
     n = F.col("n").cast("double")
     iqr = F.col("q")[1] - F.col("q")[0]
