@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from flowgap.operators import gaps as G
 from flowgap.operators.matching import match_acks
-from flowgap.operators.packets import distinct_packets
 from flowgap.plans.packets import late_rows
 from flowgap.plans.reduction import forward_summary_rows
 from flowgap.session import materialize, output_dir
@@ -230,13 +229,19 @@ def stream_profile(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def capture_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per capture: stored and distinct rows, late rows, rows without endpoints, failed checks, summarised connections."""
     stored = tables.packets(spark, data_dir)
-    pk = distinct_packets(stored)
+    # One row per packet with its number of stored copies (copies are identical rows).
+    pk = stored.groupBy("capture_id", "frame_no").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.first("src").alias("src"),
+        F.first("stream").alias("stream"),
+        F.first("timestamp_us").alias("timestamp_us"),
+    )
     base = pk.groupBy("capture_id").agg(
+        F.sum("copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_packets"),
         F.count_if(F.col("src").isNull()).alias("n_no_endpoints"),
         F.count_distinct("stream").alias("n_streams"),
     )
-    n_rows = stored.groupBy("capture_id").agg(F.count(F.lit(1)).alias("n_rows"))
     late = late_rows(pk)
     failed = check_sequences(G.backward_gaps(match_acks(stored.select(*MATCH_INPUT), None))).groupBy(
         "capture_id").agg(F.count_if(~F.col("passed")).alias("n_failed_check"))
@@ -246,7 +251,7 @@ def capture_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     listed = captures.select("capture_id").distinct().withColumn("listed", F.lit(True))
     return (
-        n_rows.join(base, "capture_id").join(late, "capture_id", "left")
+        base.join(late, "capture_id", "left")
         .join(failed, "capture_id", "left").join(summarised, "capture_id", "left").join(listed, "capture_id", "left")
         .select(
             "capture_id", "n_rows", "n_packets", F.coalesce("n_late", F.lit(0)).alias("n_late"), "n_no_endpoints",
