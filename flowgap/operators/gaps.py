@@ -87,19 +87,21 @@ def backward_gaps(matched: DataFrame, time_bucket_bits: int = TIME_BUCKET_BITS)
     )
 
 
-def sequence_advance(packets: DataFrame, frame_bucket_bits: int = FRAME_BUCKET_BITS) -> DataFrame:
+def sequence_advance(packets: DataFrame, frame_bucket_bits: int = FRAME_BUCKET_BITS,
+                     carry: tuple[str, ...] = ()) -> DataFrame:
     """Per connection and direction in file order: seqnum minus the previous packet's (null first).
 
     Expects distinct packets. All packets take part, with or without the
-    ACK flag; negative values (retransmissions, wrap-around) stay.
+    ACK flag; negative values (retransmissions, wrap-around) stay. ``carry``
+    names further packet columns to keep.
     """
-    base = packets.select("capture_id", "frame_no", "stream", "sent", "seqnum")
+    base = packets.select("capture_id", "frame_no", "stream", "sent", "seqnum", *carry)
     prv = neighbour(
         base, ["capture_id", "stream", "sent"], ["frame_no"], ["seqnum"],
         F.shiftright("frame_no", frame_bucket_bits), following=False, prefix="prev_",
     )
     return prv.select(
-        "capture_id", "frame_no", "stream", "sent", "seqnum",
+        "capture_id", "frame_no", "stream", "sent", "seqnum", *carry,
         (F.col("seqnum") - F.col("prev_seqnum")).alias("advance"),
     )
 

@@ -109,15 +109,16 @@ def match_segments(packets: DataFrame, advances: DataFrame) -> DataFrame:
     Only ACK-flagged packets take part, on both sides. For each group of
     :func:`last_ack`, the match is the packet with ``sent != ack_sent`` and
     ``seqnum < acknum`` having the largest ``frame_no`` anywhere in the
-    connection. ``advances`` (from :func:`flowgap.operators.gaps.sequence_advance`)
-    supplies ``seqsize``, the matched packet's sequence advance.
+    connection. ``advances`` (from :func:`flowgap.operators.gaps.sequence_advance`,
+    with ``timestamp_us``) supplies the matched packet's columns, so that only
+    frame numbers go through the match.
     Expects distinct packets.
     """
     acked = packets.filter(F.col("ack"))
     groups = last_ack(packets)
     values = acked.select(
         "capture_id", "stream", F.col("sent").alias("dir"), F.col("seqnum").alias("pos"),
-        F.struct("frame_no", "seqnum", "timestamp_us").alias("value"),
+        F.col("frame_no").alias("value"),
     )
     queries = groups.select("capture_id", "stream", (~F.col("ack_sent")).alias("dir"), F.col("acknum").alias("pos"))
     best = extreme_beyond(values, queries, KEYS, above=False, largest=True)
@@ -128,11 +129,11 @@ def match_segments(packets: DataFrame, advances: DataFrame) -> DataFrame:
         ["capture_id", "stream", "ack_sent", "acknum"],
     ).select(
         "capture_id", "stream", "acknum", "first_frame_no", "ack_sent", "ack_ts_us",
-        F.col("result.frame_no").alias("seq_frame_no"),
-        F.col("result.seqnum").alias("seqnum"),
-        F.col("result.timestamp_us").alias("seq_ts_us"),
+        F.col("result").alias("seq_frame_no"),
     )
-    adv = advances.select("capture_id", F.col("frame_no").alias("seq_frame_no"), F.col("advance").alias("seqsize"))
+    adv = advances.select(
+        "capture_id", F.col("frame_no").alias("seq_frame_no"), "seqnum", F.col("timestamp_us").alias("seq_ts_us"),
+        F.col("advance").alias("seqsize"))
     return matched.join(adv, ["capture_id", "seq_frame_no"], "left")
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from flowgap.operators import gaps as G
 from flowgap.operators.matching import match_acks
+from flowgap.operators.scans import TIME_BUCKET_BITS
 from flowgap.plans.packets import late_rows
-from flowgap.plans.reduction import forward_summary_rows
+from flowgap.plans.reduction import forward_gap_rows
 from flowgap.session import materialize, output_dir
 from flowgap.sources import tables
 
@@ -80,8 +81,8 @@ def _long_series(gaps: DataFrame) -> DataFrame:
 def histogram(gaps: DataFrame, bins: int | None = None) -> DataFrame:
     """Equal-width histogram of each series between its minimum and maximum.
 
-    Default bin count: Freedman-Diaconis (square root of n when the IQR is
-    0), at most 50, 1 for fewer than two values. Series are reduced to value
+    Default bin count: Freedman-Diaconis, at most 50; the square root of n
+    when the IQR is 0; 1 for fewer than two values. Series are reduced to value
     counts first, so the binning joins one row per distinct value.
     """
     series = _long_series(gaps)
@@ -93,10 +94,8 @@ def histogram(gaps: DataFrame, bins: int | None = None) -> DataFrame:
     )
     n = F.col("n").cast("double")
     iqr = F.col("q")[1] - F.col("q")[0]
-    fd = F.when(iqr > 0, F.ceil((F.col("hi") - F.col("lo")) / (2 * iqr * F.pow(n, -1.0 / 3)))).otherwise(
-        F.floor(F.sqrt(n))
-    )
-    auto = F.when(F.col("n") < 2, F.lit(1)).otherwise(F.least(F.lit(MAX_BINS), fd))
+    fd = F.ceil((F.col("hi") - F.col("lo")) / (2 * iqr * F.pow(n, -1.0 / 3)))
+    auto = F.when(F.col("n") < 2, F.lit(1)).when(iqr > 0, F.least(F.lit(MAX_BINS), fd)).otherwise(F.floor(F.sqrt(n)))
     stats = stats.withColumn("bins", (F.lit(bins) if bins else auto).cast("int"))
     stats = stats.withColumn("w", (F.col("hi") - F.col("lo")) / F.col("bins"))
     bucket = F.when(F.col("w") > 0, F.least(F.floor((F.col("v") - F.col("lo")) / F.col("w")) + 1, F.col("bins"))
@@ -205,10 +204,12 @@ def stream_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Diagnostics for connections that pass the sequence check.
 
-    Writes the histogram, density and ratio tables of the passing
+    Writes the histogram, density, ratio and series tables of the passing
     connections as Parquet under the job's folder and returns one profile
     row per passing connection: length statistics, histogram bin count for
-    lengths, and medians of the per-row rate and gap ratio.
+    lengths, and approximate medians of the per-row rate and gap ratio. The
+    series keep one row per gap, in time order, so that a long connection is
+    not gathered into one row.
     """
     out = out_dir or output_dir(spark, "stream_profile", data_dir)
     gaps = backward_gap_rows(spark, data_dir)
@@ -217,8 +218,13 @@ def stream_profile(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     histogram(ok).write.mode("overwrite").parquet(f"{out}/histogram")
     density(ok).write.mode("overwrite").parquet(f"{out}/density")
     ratios(ok).write.mode("overwrite").parquet(f"{out}/ratios")
+    slices = ok.withColumn("time_slice", F.shiftright("timestamp_us", TIME_BUCKET_BITS))
+    slices.select(*CONNECTION, "time_slice", "timestamp_us", "seqlength", "gin_us", "gack_us").repartition(
+        *CONNECTION, "time_slice"
+    ).sortWithinPartitions(*CONNECTION, "timestamp_us").write.mode("overwrite").parquet(f"{out}/series")
     ratio_medians = ratios(ok).groupBy(*CONNECTION).agg(
-        F.median("l_per_gin").alias("median_l_per_gin"), F.median("gack_per_gin").alias("median_gack_per_gin")
+        F.percentile_approx("l_per_gin", 0.5).alias("median_l_per_gin"),
+        F.percentile_approx("gack_per_gin", 0.5).alias("median_gack_per_gin"),
     )
     bins = spark.read.parquet(f"{out}/histogram").filter(F.col("metric") == "l").groupBy(*CONNECTION).agg(
         F.max("bins").alias("l_bins")
@@ -246,7 +252,8 @@ def capture_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     failed = check_sequences(G.backward_gaps(match_acks(stored.select(*MATCH_INPUT), None))).groupBy(
         "capture_id").agg(F.count_if(~F.col("passed")).alias("n_failed_check"))
     captures = tables.capture_files(spark, data_dir)
-    summarised = forward_summary_rows(stored.select(*MATCH_INPUT), captures).groupBy("capture_id").agg(
+    # A connection has a summary exactly when it has a forward gap row.
+    summarised = forward_gap_rows(stored.select(*MATCH_INPUT)).select(*CONNECTION).distinct().groupBy("capture_id").agg(
         F.count(F.lit(1)).alias("n_summarised")
     )
     listed = captures.select("capture_id").distinct().withColumn("listed", F.lit(True))

@@ -1,14 +1,10 @@
-"""Incremental runs: process only captures without a recorded result.
+"""Incremental runs: process only captures without a stored result.
 
-State lives in the job's folder under the shared root:
-
-* ``summaries/batch=<id>/lbw=<lbw>/*.csv`` - the summary rows written by run ``id``;
-* ``finished/batch=<id>/*.parquet`` - the captures run ``id`` completed.
-
-A run writes its summaries first and records its captures only after that
-write has committed. Readers take summary batches that have a finished
-record, so a run stopped at any point leaves nothing visible, and its
-captures are picked up again by the next run: no row is lost or repeated.
+Each run writes to a folder of its own, ``<state>/summaries/batch=<id>``. One
+task writes all rows of a capture into one file, which appears at once when it
+is complete. So whatever a stopped run left behind is whole: the next run
+finds the captures it holds, does not process them again, and writes the rest. No
+row is lost or repeated, and nothing has to be cleaned up.
 """
 
 from __future__ import annotations
@@ -21,119 +17,86 @@ from pyspark.sql import functions as F
 from flowgap.plans.reduction import SERVICE_PORT, SUMMARY_COLUMNS, SUMMARY_SCHEMA, forward_summary_rows
 from flowgap.session import output_dir, path_exists
 from flowgap.sources import tables
-from flowgap.sources.catalog import capture_labels, distinct_captures, experiment_params
+from flowgap.sources.catalog import capture_labels, distinct_captures
 
-# Column layout of one capture's summary file.
-FILE_SCHEMA = (
-    "capture_id bigint, stream bigint, experiment string, lbw bigint, l_mode double, gin_mode double, "
-    "gack_mode double, l_median double, gin_median double, gack_median double, main_flow_bw bigint"
-)
 MATCH_INPUT = ["capture_id", "stream", "timestamp_us", "sent", "seqnum", "acknum", "src_port", "dst_port"]
 
 
-def _finished(spark: SparkSession, state: str) -> DataFrame | None:
-    if not path_exists(spark, f"{state}/finished"):
-        return None
-    return spark.read.parquet(f"{state}/finished").select(
-        F.col("capture_id").cast("bigint").alias("capture_id"), F.col("batch").cast("string").alias("batch")
-    )
+def stored_summaries(spark: SparkSession, folder: str, partition: str = "lbw") -> DataFrame:
+    """Summary rows of every run under ``folder``; none if it does not exist or holds no file."""
+    columns = SUMMARY_SCHEMA if partition == "lbw" else f"{SUMMARY_SCHEMA}, {partition} string"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], SUMMARY_SCHEMA).select(*SUMMARY_COLUMNS)
+    rows = spark.read.schema(f"{columns}, batch string").option("header", True).csv(folder)
+    return rows.select(*SUMMARY_COLUMNS)
+
 
+def write_new_summaries(summaries: DataFrame, folder: str, partition: str = "lbw") -> None:
+    """Add ``summaries`` to ``folder`` as CSV with header, each capture's rows in one file."""
+    batch = f"{folder}/batch={uuid.uuid4().hex}"
+    # Columns keep the order in which they are read back; the partition column is not in the files.
+    order = [x.split()[0] for x in SUMMARY_SCHEMA.split(", ")]
+    rows = summaries.select(*order, *(x for x in [partition] if x not in order))
+    rows.repartition(partition, "capture_id").write.partitionBy(partition).option("header", True).csv(batch)
 
-def committed_summaries(spark: SparkSession, state: str) -> DataFrame:
-    """Summary rows of every run whose captures were recorded as finished."""
-    done = _finished(spark, state)
-    schema = f"{SUMMARY_SCHEMA}, batch string"
-    if done is None or not path_exists(spark, f"{state}/summaries"):
-        return spark.createDataFrame([], schema).select(*SUMMARY_COLUMNS)
-    rows = spark.read.schema(schema).option("header", True).csv(f"{state}/summaries")
-    batches = done.select("batch").distinct()
-    return rows.join(batches, "batch", "left_semi").select(*SUMMARY_COLUMNS)
+
+def finished_captures(spark: SparkSession, state: str) -> DataFrame:
+    """Captures recorded as finished, those without summary rows included."""
+    if not path_exists(spark, f"{state}/finished"):
+        return spark.createDataFrame([], "capture_id bigint")
+    return spark.read.schema("capture_id bigint, batch string").parquet(f"{state}/finished").select("capture_id").distinct()
 
 
 def run_once(spark: SparkSession, data_dir: str, state: str, port: int = SERVICE_PORT,
              stop_before_record: bool = False) -> int:
-    """One incremental run. Returns the number of captures it processed.
+    """One incremental run. Returns the number of captures it finished.
 
     ``stop_before_record`` stops after the summaries are written and before
     the captures are recorded, as a crash there would.
     """
-    captures = distinct_captures(tables.capture_files(spark, data_dir)).select("capture_id")
+    listed = tables.capture_files(spark, data_dir)
     have = tables.packets(spark, data_dir, ["capture_id"]).distinct()
-    todo = captures.join(have, "capture_id", "left_semi")
-    done = _finished(spark, state)
-    if done is not None:
-        todo = todo.join(done.select("capture_id"), "capture_id", "left_anti")
-    todo = todo.cache()
+    todo = distinct_captures(listed).select("capture_id").join(have, "capture_id", "left_semi")
+    todo = todo.join(finished_captures(spark, state), "capture_id", "left_anti").cache()
     count = todo.count()
-    if count == 0:
-        todo.unpersist()
-        return 0
-    batch = uuid.uuid4().hex
-    packets = tables.packets(spark, data_dir, MATCH_INPUT).join(todo, "capture_id", "left_semi")
-    rows = forward_summary_rows(packets, tables.capture_files(spark, data_dir), port)
-    rows.write.mode("overwrite").partitionBy("lbw").option("header", True).csv(f"{state}/summaries/batch={batch}")
-    if not stop_before_record:
-        todo.write.mode("overwrite").parquet(f"{state}/finished/batch={batch}")
+    if count:
+        # A stopped run may have written captures without recording them.
+        written = stored_summaries(spark, f"{state}/summaries").select("capture_id").distinct()
+        new = todo.join(written, "capture_id", "left_anti")
+        packets = tables.packets(spark, data_dir, MATCH_INPUT).join(new, "capture_id", "left_semi")
+        write_new_summaries(forward_summary_rows(packets, listed, port), f"{state}/summaries")
+        if not stop_before_record:
+            todo.write.parquet(f"{state}/finished/batch={uuid.uuid4().hex}")
     todo.unpersist()
     return count
 
 
 def resume_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      port: int = SERVICE_PORT) -> DataFrame:
-    """Incremental forward summaries: one run over pending captures, then the committed content."""
+    """Incremental forward summaries: one run over pending captures, then the folder's content."""
     state = out_dir or output_dir(spark, "resume_summaries", data_dir)
     run_once(spark, data_dir, state, port)
-    return committed_summaries(spark, state)
-
-
-def _existing_files(spark: SparkSession, out: str) -> set[str]:
-    """Summary files already in ``out`` (``<lbw>/<name>_aggs.csv``), from one listing."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{out}/*/*_aggs.csv")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern) or []
-    return {f"{s.getPath().getParent().getName()}/{s.getPath().getName()}" for s in found}
+    return stored_summaries(spark, f"{state}/summaries")
 
 
 def summarize_capture(spark: SparkSession, data_dir: str, path: str | None = None, out_dir: str | None = None,
                       port: int = SERVICE_PORT) -> DataFrame:
-    """Forward summaries of one capture path (every listed capture when ``path`` is None).
+    """Forward summaries of the captures listed under ``path``, or of every listed capture.
 
-    Each capture's rows go to ``<out>/<summary_name>`` (``<lbw>/<stem>_<experiment>_aggs.csv``),
-    written to a staging folder first and moved into place once complete.
-    A capture whose file exists is skipped. Returns the rows of the
-    selected captures, read from their files.
+    Rows are stored under ``summary_name=<name>``, the summary file name of
+    :func:`flowgap.sources.catalog.capture_labels` (``<lbw>/<stem>_<experiment>_aggs.csv``,
+    its slash escaped). Captures that share a name share the folder and
+    keep their own rows; those without a name share one folder too. A capture whose
+    rows are stored is skipped. Returns the stored rows of the selected captures.
     """
     out = out_dir or output_dir(spark, "summarize_capture", data_dir)
     listed = distinct_captures(tables.capture_files(spark, data_dir))
     if path is not None:
         listed = listed.filter(F.col("path") == F.lit(path))
-    names = capture_labels(listed).join(experiment_params(listed).select("capture_id", "lbw"), "capture_id")
-    named = names.filter(F.col("summary_name").isNotNull()).select("capture_id", "summary_name").collect()
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    existing = _existing_files(spark, out)
-    todo = [r for r in named if r.summary_name not in existing]
-    if todo:
-        ids = spark.createDataFrame([(r.capture_id,) for r in todo], "capture_id bigint")
-        packets = tables.packets(spark, data_dir, MATCH_INPUT).join(ids, "capture_id", "left_semi")
-        rows = forward_summary_rows(packets, listed, port)
-        staging = f"{out}/_staging/{uuid.uuid4().hex}"
-        rows.withColumn("_capture", F.col("capture_id")).repartition("_capture").write.partitionBy(
-            "_capture").option("header", True).csv(staging)
-        for r in todo:
-            src_dir = jvm.org.apache.hadoop.fs.Path(f"{staging}/_capture={r.capture_id}")
-            fs = src_dir.getFileSystem(conf)
-            if not fs.exists(src_dir):
-                continue
-            parts = [s.getPath() for s in fs.listStatus(src_dir) if s.getPath().getName().startswith("part-")]
-            if not parts:
-                continue
-            target = jvm.org.apache.hadoop.fs.Path(f"{out}/{r.summary_name}")
-            fs.mkdirs(target.getParent())
-            fs.rename(parts[0], target)
-    existing = _existing_files(spark, out)
-    files = [f"{out}/{r.summary_name}" for r in named if r.summary_name in existing]
-    if not files:
-        return spark.createDataFrame([], SUMMARY_SCHEMA).select(*SUMMARY_COLUMNS)
-    return spark.read.schema(FILE_SCHEMA).option("header", True).csv(files).select(*SUMMARY_COLUMNS)
+    todo = listed.join(stored_summaries(spark, out, "summary_name").select("capture_id").distinct(), "capture_id", "left_anti")
+    packets = tables.packets(spark, data_dir, MATCH_INPUT).join(todo.select("capture_id"), "capture_id", "left_semi")
+    names = capture_labels(listed).select("capture_id", "summary_name")
+    rows = forward_summary_rows(packets, listed, port).join(names, "capture_id", "left")
+    write_new_summaries(rows, out, "summary_name")
+    return stored_summaries(spark, out, "summary_name").join(listed.select("capture_id"), "capture_id", "left_semi").select(
+        *SUMMARY_COLUMNS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,7 +119,7 @@ def validate_exports(exports: DataFrame) -> DataFrame:
     Header lines repeated inside a file are removed.
     """
     rows = exports.dropDuplicates(["file_path", "line_no"])
-    trimmed = rows.select("file_path", "line_no", *[F.trim(F.col(c)).alias(c) for c in CSV_FIELDS])
+    trimmed = rows.select("file_path", "line_no", *[F.regexp_replace(c, r"^\s+|\s+$", "").alias(c) for c in CSV_FIELDS])
     header = F.lit(True)
     for c in CSV_FIELDS:
         header = header & F.coalesce(F.col(c) == F.lit(c), F.lit(False))
@@ -167,38 +169,26 @@ def load_packet_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
                          "acknum", "lbw")
 
 
-def _exported_captures(spark: SparkSession, out: str) -> list[int]:
-    """Captures that already have a folder of exported rows, from one directory listing."""
-    if not path_exists(spark, out):
-        return []
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(out)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
-    return [int(n.split("=", 1)[1]) for n in names if n.startswith("capture_id=")]
-
-
-# Frames per exported CSV file of one capture (2^24, about 16 million rows).
-FRAMES_PER_FILE_BITS = 24
+def _exported_captures(spark: SparkSession, out: str) -> DataFrame:
+    """Captures whose CSV file is there. Only names are read, by Spark; a folder without a file does not count."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").load(out)
+    return files.select(F.regexp_extract("path", r"/capture_id=(\d+)/", 1).cast("bigint").alias("capture_id")).distinct()
 
 
 def export_packet_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each listed capture's distinct packets as one CSV without endpoint columns.
 
-    Files go to ``<out>/capture_id=<id>/`` with header
+    Files go to ``<out>/batch=<run>/capture_id=<id>/`` with header
     ``timestamp,stream,sent,seqnum,ack,acknum,lbw`` and booleans as
-    ``True``/``False``, rows in frame order. A capture of up to
-    2^24 frames is one file; a larger one is split into
-    consecutive frame ranges written by separate tasks, so one very large
-    capture does not serialize the export. Captures whose folder already
-    exists are skipped. Returns every exported row in the folder.
+    ``True``/``False``, rows in frame order. One task writes a capture's file
+    and it appears at once when it is complete, so after a stop the next run
+    skips the captures that have one and exports the rest. Returns every
+    exported row in the folder.
     """
     out = out_dir or output_dir(spark, "export_packet_csv", data_dir)
     params = experiment_params(tables.capture_files(spark, data_dir)).select("capture_id", "lbw")
-    done = _exported_captures(spark, out)
-    if done:
-        params = params.join(spark.createDataFrame([(c,) for c in done], "capture_id bigint"), "capture_id",
-                             "left_anti")
+    if path_exists(spark, out):
+        params = params.join(_exported_captures(spark, out), "capture_id", "left_anti")
     pk = tables.packets(spark, data_dir, ["capture_id", "frame_no", "timestamp_us", "stream", "sent", "seqnum",
                                           "ack", "acknum"]).dropDuplicates(["capture_id", "frame_no"])
     rows = pk.join(params, "capture_id")
@@ -206,15 +196,13 @@ def export_packet_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     def text_bool(c: str):
         return F.when(F.col(c), F.lit("True")).otherwise(F.lit("False"))
 
-    rows.repartition("capture_id", F.shiftright("frame_no", FRAMES_PER_FILE_BITS)).sortWithinPartitions(
-        "capture_id", "frame_no"
-    ).select(
+    rows.repartition("capture_id").sortWithinPartitions("capture_id", "frame_no").select(
         "capture_id", F.col("timestamp_us").alias("timestamp"), "stream", text_bool("sent").alias("sent"), "seqnum",
         text_bool("ack").alias("ack"), "acknum", "lbw",
-    ).write.mode("append").partitionBy("capture_id").option("header", True).csv(out)
+    ).write.partitionBy("capture_id").option("header", True).csv(f"{out}/batch={uuid.uuid4().hex}")
     back = spark.read.schema(
         "timestamp bigint, stream bigint, sent string, seqnum bigint, ack string, acknum bigint, lbw bigint, "
-        "capture_id bigint"
+        "capture_id bigint, batch string"
     ).option("header", True).csv(out)
     return back.select(
         "capture_id", F.col("timestamp").alias("timestamp_us"), "stream", (F.col("sent") == "True").alias("sent"),
@@ -239,8 +227,8 @@ def consolidate_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = N
         lbw = experiment_params(tables.capture_files(spark, data_dir)).select("capture_id", "lbw")
         gaps = backward_gap_rows(pk).join(lbw, "capture_id", "left")
         gaps.select(*GAP_COLUMNS).write.mode("overwrite").partitionBy("lbw").parquet(folder)
-    back = spark.read.parquet(folder)
-    return back.select(*[F.col(c).cast("bigint").alias(c) for c in GAP_COLUMNS])
+    back = spark.read.schema(", ".join(f"{c} bigint" for c in GAP_COLUMNS)).parquet(folder)
+    return back.select(*GAP_COLUMNS)
 
 
 def combine_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

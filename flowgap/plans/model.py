@@ -4,7 +4,7 @@ Earlier runs left summary CSV files in two layouts; their rows are the
 ``stream_summaries`` table. The feature table adds experiment labels, traffic
 load, overflow flags and the fit's points (send rate ``x = l/gin`` in bytes/s
 and gap ratio ``y = gack/gin``); the hinge fit per link speed then estimates
-available bandwidth (the knee) and capacity (1/slope).
+available rate (the knee) and capacity (1/slope).
 """
 
 from __future__ import annotations
@@ -190,81 +190,3 @@ def fit_experiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_traffic_load(fits).select(
         *keys, "n_points", "knee", "slope", "capacity", "sse", "status", "available_bytes_s"
     )
-
-
-def solver_fit(points: DataFrame, start: tuple[float, float] = (1.0, 1.0), max_iter: int = 60,
-               tol: float = 1e-12) -> DataFrame:
-    """Levenberg-Marquardt fit of ``y = 1 + k * max(0, x - x0)`` per link from a starting point.
-
-    This is the path a general least-squares solver takes from its default
-    start (all parameters 1): it may stop at a local optimum, unlike
-    :func:`flowgap.operators.hinge.fit_hinge`. Every iteration is one grouped
-    aggregation of ``J'J``, ``J'r`` and the sum of squares over all points;
-    only the two parameters per link return to the driver between iterations.
-    """
-    spark = points.sparkSession
-    pts = points.select("lbw", F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y")).cache()
-    links = [r.lbw for r in pts.select("lbw").distinct().collect()]
-    state = {lbw: {"x0": start[0], "k": start[1], "lam": 1e-3, "sse": None, "done": False, "it": 0} for lbw in links}
-
-    def moments(params: dict) -> dict:
-        table = spark.createDataFrame([(l, p[0], p[1]) for l, p in params.items()], "lbw bigint, x0 double, k double")
-        on = F.col("x") >= F.col("x0")
-        r = F.col("y") - (F.lit(1.0) + F.when(on, F.col("k") * (F.col("x") - F.col("x0"))).otherwise(0.0))
-        j0 = F.when(on, -F.col("k")).otherwise(0.0)
-        j1 = F.when(on, F.col("x") - F.col("x0")).otherwise(0.0)
-        rows = pts.join(table, "lbw").groupBy("lbw").agg(
-            F.sum(r * r).alias("sse"), F.sum(j0 * j0).alias("a00"), F.sum(j0 * j1).alias("a01"),
-            F.sum(j1 * j1).alias("a11"), F.sum(j0 * r).alias("g0"), F.sum(j1 * r).alias("g1"),
-        ).collect()
-        return {row.lbw: row for row in rows}
-
-    current = moments({l: (s["x0"], s["k"]) for l, s in state.items()})
-    for l in links:
-        state[l]["sse"] = current[l].sse
-    for _ in range(max_iter):
-        live = [l for l in links if not state[l]["done"]]
-        if not live:
-            break
-        trial = {}
-        for l in live:
-            m, s = current[l], state[l]
-            a00, a11 = m.a00 * (1 + s["lam"]), m.a11 * (1 + s["lam"])
-            det = a00 * a11 - m.a01 * m.a01
-            if det == 0 or not (det == det):
-                s["done"] = True
-                continue
-            d0 = (a11 * m.g0 - m.a01 * m.g1) / det
-            d1 = (a00 * m.g1 - m.a01 * m.g0) / det
-            trial[l] = (s["x0"] + d0, s["k"] + d1)
-        if not trial:
-            break
-        tried = moments(trial)
-        for l, (x0, k) in trial.items():
-            s, m = state[l], tried[l]
-            s["it"] += 1
-            if m.sse <= s["sse"]:
-                change = (s["sse"] - m.sse) / max(s["sse"], 1e-300)
-                s.update(x0=x0, k=k, sse=m.sse, lam=s["lam"] / 10)
-                current[l] = m
-                if change < tol:
-                    s["done"] = True
-            else:
-                s["lam"] *= 10
-                if s["lam"] > 1e16:
-                    s["done"] = True
-    pts.unpersist()
-    out = [(l, s["x0"], 1.0, 1.0, s["k"], s["sse"], s["it"]) for l, s in state.items()]
-    return spark.createDataFrame(out, "lbw bigint, x0 double, y0 double, k1 double, k2 double, sse double, "
-                                      "iterations int")
-
-
-def reference_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per link: the four-parameter piecewise fit a general solver reaches from its default start.
-
-    Parameters as the original model names them: ``x0`` (knee), ``y0``
-    (fixed at 1 by the model), ``k1`` (unused by the model, stays at its
-    start) and ``k2`` (slope above the knee).
-    """
-    pts = fit_points(_features(spark, data_dir)).select("lbw", "x", "y")
-    return solver_fit(pts)

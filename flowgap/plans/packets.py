@@ -153,7 +153,7 @@ def last_ack(spark: SparkSession, data_dir: str) -> DataFrame:
 def _match_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     pk = distinct(spark, data_dir, ["capture_id", "frame_no", "timestamp_us", "stream", "sent", "seqnum", "ack",
                                     "acknum"])
-    return M.match_segments(pk, G.sequence_advance(pk))
+    return M.match_segments(pk, G.sequence_advance(pk, carry=("timestamp_us",)))
 
 
 def match_segments(spark: SparkSession, data_dir: str) -> DataFrame:

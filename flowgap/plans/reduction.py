@@ -137,7 +137,7 @@ def backward_summary(spark: SparkSession, data_dir: str, links: list[int] | None
     pk = _packets(spark, data_dir).join(chosen.select("capture_id"), "capture_id", "left_semi")
     gaps = backward_gap_rows(pk).join(chosen, "capture_id")
     gaps.write.mode("overwrite").partitionBy("lbw").parquet(f"{out}/gaps")
-    stored = spark.read.parquet(f"{out}/gaps")
+    stored = spark.read.schema(gaps.schema).parquet(f"{out}/gaps")
     cols = ["capture_id", "stream", "lbw", "l_mode", "gin_mode", "gack_mode", "l_median", "gin_median",
             "gack_median"]
     summary = summarize_gaps(stored, ["capture_id", "stream", "lbw"], seconds=False).select(*cols)

@@ -28,8 +28,8 @@ st AS (
   FROM ser GROUP BY ALL
 ),
 bn AS (
-  SELECT *, CAST(CASE WHEN n < 2 THEN 1 ELSE LEAST(50, CASE WHEN iqr > 0
-    THEN CEIL((hi - lo) / (2 * iqr * POW(n, -1.0 / 3))) ELSE FLOOR(SQRT(n)) END) END AS INTEGER) AS bins
+  SELECT *, CAST(CASE WHEN n < 2 THEN 1 WHEN iqr > 0
+    THEN LEAST(50, CEIL((hi - lo) / (2 * iqr * POW(n, -1.0 / 3)))) ELSE FLOOR(SQRT(n)) END AS INTEGER) AS bins
   FROM st
 ),
 bw AS (SELECT *, (hi - lo) / bins AS w FROM bn),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[int, str] = {}
 # Layout version of stored job outputs; a new layout never reads state written by an older one.
-OUTPUT_LAYOUT = "layout-2"
+OUTPUT_LAYOUT = "layout-3"
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -29,8 +29,14 @@ COLUMN_TYPES = {
 SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*"
 
 
+# A comma with an even number of quotes after it, so not one inside a quoted field.
+SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
 def _fields(col):
-    return F.transform(F.split(col, ","), lambda f: F.regexp_replace(F.trim(f), r'^"|"$', ""))
+    """Fields of a CSV line, without the quotes around them; doubled quotes inside stand for one."""
+    fields = F.transform(F.split(col, SEPARATOR), lambda f: F.regexp_replace(F.trim(f), r'^"|"$', ""))
+    return F.transform(fields, lambda f: F.replace(f, F.lit('""'), F.lit('"')))
 
 
 def read_summary_tree(spark: SparkSession, root: str) -> DataFrame:
