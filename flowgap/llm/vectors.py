@@ -64,8 +64,11 @@ def decode_filters(vectors: np.ndarray, words: int, threshold: float) -> Iterato
         yield i[x] * words + j[y]
 
 
-def unit_rows(column: pa.ChunkedArray, start: int, end: int) -> np.ndarray:
-    vectors = np.array(column.slice(start, end - start).to_pylist(), np.float64)
+def unit_rows(column: pa.Array | pa.ChunkedArray, start: int, end: int) -> np.ndarray:
+    """Rows ``start`` to ``end`` of a column of vectors of one length, scaled to length 1 in double precision."""
+    part = column.slice(start, end - start)
+    part = part.combine_chunks() if isinstance(part, pa.ChunkedArray) else part
+    vectors = part.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(end - start, -1)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
