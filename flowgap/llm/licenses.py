@@ -30,7 +30,7 @@ GRAM_WORDS = 3
 WINNOW = 2
 BAND = 8
 MIN_COVERAGE = 0.8
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 MATCH_SCHEMA = "doc_id bigint, license string, coverage double, start bigint, length bigint, notice string"
 EDGES = re.compile(r"^\W+|\W+$")
 

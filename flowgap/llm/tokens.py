@@ -32,7 +32,7 @@ from flowgap.sources.tables import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
 # Distinct words remembered per worker; later new words are merged each time they occur.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 # White space to str.split, but not to the tokenizer.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 # The tokenizer's split pattern for words of Latin letters: all characters below this one.

@@ -38,7 +38,7 @@ TRAINING_DOCS = 20_000
 MODEL_SEQUENCES = 1_000_000
 THRESHOLD = 0.7
 # Words whose evidence a worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 START, END = "\x02", "\x03"
 
 
