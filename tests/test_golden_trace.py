@@ -69,7 +69,7 @@ def test_sequence_advance(trace):
 
 def test_match_segments_and_ack_pair_gaps(trace):
     pk = trace.dropDuplicates(["capture_id", "frame_no"])
-    pairs = M.match_segments(pk, G.sequence_advance(pk))
+    pairs = M.match_segments(pk, G.sequence_advance(pk, carry=("timestamp_us",)))
     got = sorted((r.acknum, r.ack_ts_us, r.seq_frame_no) for r in pairs.filter(~F.col("ack_sent")).collect())
     assert got == [(1000, 500, 0), (1200, 650, 2), (1400, 950, 9), (1500, 1200, 9), (1700, 1500, 10)]
     flow = G.ack_pair_gaps(pairs.filter(~F.col("ack_sent")))
