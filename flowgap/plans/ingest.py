@@ -89,11 +89,28 @@ def decode_captures(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out = out_dir or output_dir(spark, "decode_captures", data_dir)
     records = read_records(tables.pcap_files(spark, data_dir))
-    decode(records, tables.interface_listings(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/packets")
+    return _store_decoded(records, tables.interface_listings(spark, data_dir), out)
+
+
+def _store_decoded(records: DataFrame, listings: DataFrame, out: str) -> DataFrame:
+    """Write the packets (``<out>/packets``) and the captures with errors (``<out>/failed``); return the packets."""
+    decode(records, listings).write.mode("overwrite").parquet(f"{out}/packets")
     records.filter(F.col("error").isNotNull()).select("capture_id", "path", "error").write.mode(
         "overwrite"
     ).parquet(f"{out}/failed")
-    return spark.read.parquet(f"{out}/packets").select(*PACKET_OUTPUT)
+    return records.sparkSession.read.parquet(f"{out}/packets").select(*PACKET_OUTPUT)
+
+
+def decode_large_captures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decode raw captures of any size, which arrive in numbered pieces, into packet rows stored as Parquet.
+
+    The rows are those that :func:`decode_captures` gives for the joined
+    file. A capture counts up to its first missing piece; ``<out>/failed``
+    names the captures that lack one or cannot be parsed.
+    """
+    out = out_dir or output_dir(spark, "decode_large_captures", data_dir)
+    records = materialize(pcap.split_piece_records(tables.capture_pieces(spark, data_dir)))
+    return _store_decoded(records, tables.interface_listings(spark, data_dir), out)
 
 
 def decode_errors(spark: SparkSession, data_dir: str) -> DataFrame:

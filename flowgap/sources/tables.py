@@ -45,6 +45,11 @@ def pcap_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pcap_files")
 
 
+def capture_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw pcap files too large for one value, in numbered pieces: capture_id, path, piece_no, content."""
+    return read_table(spark, data_dir, "capture_pieces")
+
+
 def packet_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Packet CSV exports, one row per data line, all fields as text."""
     return read_table(spark, data_dir, "packet_exports")
