@@ -227,6 +227,62 @@ def export_packet_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+# One store for all forms ----------------------------------------------------------------------
+
+
+def _quarantine(spark: SparkSession, valid: DataFrame, ids: DataFrame, out: str) -> None:
+    """Write the CSV lines that did not get into the store, with file, line and reason."""
+    invalid = spark.read.parquet(f"{out}/csv/quarantine").select(
+        "file_path", "line_no", F.concat(F.lit("invalid "), "failed_column").alias("reason"))
+    unlisted = valid.join(ids, "file_path", "left_anti").select(
+        "file_path", "line_no", F.lit("file not listed").alias("reason"))
+    invalid.unionByName(unlisted).write.mode("overwrite").parquet(f"{out}/quarantine")
+
+
+def build_packet_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every capture's packets in one Parquet table, whichever form the capture arrived in.
+
+    ``form`` names the origin: ``archive`` (stored packets), ``raw`` (capture
+    files), ``pieces`` (large capture files) or ``csv`` (exports, without
+    endpoints). A capture found in several forms counts in the first of them.
+    Writes ``<out>/packets`` by link speed, ``<out>/quarantine`` (rejected CSV
+    lines) and ``<out>/without_packets`` (listed captures that gave none).
+    """
+    out = out_dir or output_dir(spark, "build_packet_store", data_dir)
+    captures = tables.capture_files(spark, data_dir)
+    ids = captures.groupBy(F.col("path").alias("file_path")).agg(F.min("capture_id").alias("capture_id"))
+    exported = materialize(load_packet_csv(spark, data_dir, f"{out}/csv"))
+    _quarantine(spark, exported, ids, out)
+    forms = {
+        "archive": tables.packets(spark, data_dir, PACKET_OUTPUT).dropDuplicates(["capture_id", "frame_no"]),
+        "raw": decode_captures(spark, data_dir, f"{out}/raw"),
+        "pieces": decode_large_captures(spark, data_dir, f"{out}/pieces"),
+        "csv": exported.join(ids, "file_path").drop("lbw", "file_path", "line_no"),
+    }
+    paths = {"raw": tables.pcap_files(spark, data_dir), "pieces": tables.capture_pieces(spark, data_dir)}
+    listed = experiment_params(captures).select("capture_id", F.col("lbw").alias("_listed"), F.lit(True).alias("_known"))
+    store, earlier = None, []
+    for form, rows in forms.items():
+        found = rows.select("capture_id").distinct()
+        for other in earlier:
+            rows = rows.join(other, "capture_id", "left_anti")
+        earlier.append(found)
+        rows = rows.join(listed, "capture_id", "left").withColumn("form", F.lit(form))
+        own = F.lit(None).cast("bigint")
+        if form in paths:
+            rows = rows.join(experiment_params(paths[form]).select("capture_id", F.col("lbw").alias("_own")), "capture_id", "left")
+            own = F.col("_own")
+        rows = rows.withColumn("lbw", F.when(F.col("_known"), F.col("_listed")).otherwise(own)).drop("_known", "_listed", "_own")
+        store = rows if store is None else store.unionByName(rows, allowMissingColumns=True)
+    columns = ["capture_id", "frame_no", "form", "lbw", *PACKET_OUTPUT[2:]]
+    store = store.select(*columns)
+    store.write.mode("overwrite").partitionBy("lbw").parquet(f"{out}/packets")
+    back = spark.read.schema(store.schema).parquet(f"{out}/packets").select(*columns)
+    captures.select("capture_id", "path").distinct().join(back.select("capture_id").distinct(), "capture_id", "left_anti").write.mode(
+        "overwrite").parquet(f"{out}/without_packets")
+    return back
+
+
 # Stored gaps and summaries --------------------------------------------------------------------
 
 GAP_COLUMNS = [
