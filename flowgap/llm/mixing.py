@@ -83,20 +83,20 @@ def mix_sources(
     plan = targets.withColumn("epochs", epochs.cast("int")).withColumn(
         "extra", F.col("target") - F.col("epochs") * F.col("source_size"))
     plan = _selection_ends(sized, slices, store(plan, "mix-targets"))
-    once_more = F.col("extra").isNotNull() & ((order <= F.col("last_place")) | F.col("doc_id").eqNullSafe(F.col("top_up")))
+    once_more = F.col("extra").isNotNull() & ((order < F.col("next_place")) | F.col("doc_id").eqNullSafe(F.col("top_up")))
     return (
         kept.join(plan, F.col("source").eqNullSafe(F.col("of")))
         .withColumn("size", _words("text"))
         .withColumn("copies", F.when(F.col("size") > 0, F.col("epochs") + once_more.cast("int")).otherwise(0))
-        .drop("of", "epochs", "extra", "last_place", "top_up")
+        .drop("of", "epochs", "extra", "next_place", "top_up")
     )
 
 
 def _selection_ends(sized: DataFrame, slices: DataFrame, plan: DataFrame) -> DataFrame:
-    """``plan`` with the documents taken once more: those up to ``last_place`` in the seeded order, and ``top_up``.
+    """``plan`` with the documents taken once more: those before ``next_place`` in the seeded order, and ``top_up``.
 
     Documents are taken in order while they fit into a source's extra words; the one whose size is
-    nearest to what is still missing then tops them up.
+    nearest to what is still missing then tops them up. Sources without extra words take nothing more.
     """
     plan = plan.withColumnRenamed("source", "of")
     of_source = F.col("source").eqNullSafe(F.col("of"))
@@ -104,31 +104,31 @@ def _selection_ends(sized: DataFrame, slices: DataFrame, plan: DataFrame) -> Dat
     upto, before = F.col("upto"), F.col("upto") - F.col("words")
     last = (
         slices.withColumn("upto", F.sum("words").over(running)).join(plan, of_source)
-        .filter((upto > F.col("extra")) & (before <= F.col("extra")) & (F.col("words") > 0))
+        .filter((F.col("extra") > 0) & (upto > F.col("extra")) & (before <= F.col("extra")) & (F.col("words") > 0))
         .select("of", F.col("slice").alias("last_slice"), before.alias("before"), "extra")
     )
     last = store(last, "mix-last-slices")
     inside = Window.partitionBy("source").orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    fitting = (
+    fits = F.col("filled") <= F.col("extra")
+    # The last slice always holds a document that does not fit; the selection ends just before the first one.
+    ends = (
         sized.join(last, of_source & (F.shiftright("place", 64 - SLICE_BITS) == F.col("last_slice")))
-        .withColumn("filled", F.col("before") + F.sum("size").over(inside)).filter(F.col("filled") <= F.col("extra"))
-        .groupBy(F.col("source").alias("name")).agg(F.max("place").alias("place"), F.max("filled").alias("filled"))
+        .withColumn("filled", F.col("before") + F.sum("size").over(inside))
+        .groupBy("of").agg(
+            F.min(F.when(~fits, F.col("place"))).alias("next_place"),
+            (F.first("extra") - F.coalesce(F.max(F.when(fits, F.col("filled"))), F.first("before"))).alias("missing"))
     )
-    # If no document of the last slice fits, the selection ends just before that slice.
-    ends = last.join(fitting, F.col("of").eqNullSafe(F.col("name")), "left").select(
-        "of", F.coalesce("place", F.shiftleft("last_slice", 64 - SLICE_BITS) - 1).alias("last_place"),
-        (F.col("extra") - F.coalesce("filled", "before")).alias("missing"))
     ends = store(ends, "mix-ends")
     off = F.abs(F.col("size") - F.col("missing"))
     top_up = (
-        sized.join(ends, of_source).filter((F.col("place") > F.col("last_place")) & (off < F.col("missing")))
+        sized.join(ends, of_source).filter((F.col("place") >= F.col("next_place")) & (off < F.col("missing")))
         .groupBy(F.col("source").alias("name")).agg(F.min_by("doc_id", F.struct(off, "place")).alias("top_up"))
     )
     ends = ends.join(top_up, F.col("of").eqNullSafe(F.col("name")), "left").select(
-        F.col("of").alias("name"), "last_place", "top_up")
+        F.col("of").alias("name"), "next_place", "top_up")
     plan = plan.join(ends, F.col("of").eqNullSafe(F.col("name")), "left").drop("name")
-    extra = F.when(F.col("last_place").isNotNull(), F.col("extra")).alias("extra")
-    return store(plan.select("of", "source_size", "target", "epochs", extra, "last_place", "top_up"), "mix-plan")
+    extra = F.when(F.col("next_place").isNotNull(), F.col("extra")).alias("extra")
+    return store(plan.select("of", "source_size", "target", "epochs", extra, "next_place", "top_up"), "mix-plan")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:

@@ -179,6 +179,16 @@ def test_capped_sources_pass_on_what_they_leave(spark):
     assert got == {"a": pytest.approx(880 / 3), "b": pytest.approx(1760 / 3), "c": 30.0, None: 0.0}
 
 
+def test_selection_that_ends_before_the_first_slice(spark):
+    first = F.shiftright(F.xxhash64(F.lit(mixing.SEED), F.col("id")), 64 - mixing.SLICE_BITS) == -(1 << mixing.SLICE_BITS - 1)
+    ids = [r.id for r in spark.range(60_000).filter(first).limit(2).collect()]
+    # "a" is held at its cap; the one document of "b" is larger than the extra words of its source.
+    rows = [(ids[0], "a", "w " * 5), (ids[1], "b", "w " * 1000), (60_000, "c", "w " * 900), (60_001, "c", "w " * 100)]
+    got = {r.doc_id: r for r in mixing.mix_sources(spark.createDataFrame(rows, "doc_id bigint, source string, text string")).collect()}
+    assert got[ids[0]].copies == mixing.MAX_EPOCHS and got[ids[0]].target == 15
+    assert got[ids[1]].copies == 1 and got[ids[1]].target == pytest.approx(796)
+
+
 def vectors_made_up() -> list[tuple]:
     draw = np.random.default_rng(3)
     base = draw.normal(size=(30, 16))
