@@ -227,6 +227,24 @@ def test_near_vectors_and_search(spark):
     assert search.top_matches(rows.limit(0), rows).count() == 0
 
 
+def test_isolated_near_pairs_meet_at_any_table_size():
+    draw = np.random.default_rng(11)
+    for dims, count in product((2, 3, 5, 8, 16, 64, 65), (2_000, 100_000, 10_000_000)):
+        a, b = draw.normal(size=(2, 600, dims))
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        b -= (a * b).sum(axis=1, keepdims=True) * a
+        b = 0.9 * a + 0.19**0.5 * b / np.linalg.norm(b, axis=1, keepdims=True)
+        plan = vectors.filter_plan(dims, count)
+        pairs = zip(vectors.decode_filters(a, *plan), vectors.decode_filters(b, *plan))
+        assert np.mean([len(np.intersect1d(x, y)) > 0 for x, y in pairs]) > 0.95, (dims, count)
+
+
+def test_near_vectors_of_few_dimensions(spark):
+    rows = [(0, [1.0]), (1, [2.0]), (2, [-1.0]), (3, [1.0, 0.0]), (4, [1.0, 0.1]), (5, [0.0, 1.0])]
+    got = vectors.near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {0: (1, 0), 1: (1, 0), 2: (0, 2), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
+
+
 def test_license_notices():
     index = licenses.TemplateIndex(licenses.read_templates())
     text = "foo\n\nThis work is, now, licensed under the GNU  General Public License version 3. bar Released under the MIT License."
