@@ -131,11 +131,14 @@ class _Remembered(dict):
         return found
 
 
-def best_cut(evidence: np.ndarray, toxic: np.ndarray) -> float:
-    """The evidence from which texts count as toxic, with the highest F1 on the sample; mid-way between neighbours."""
+def best_cut(evidence: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> float:
+    """The evidence from which texts count as toxic, with the highest F1; mid-way between neighbours.
+
+    Each text of the sample stands for ``weights`` labelled ones, so the cut does not depend on how classes are sampled.
+    """
     order = np.argsort(-evidence)
-    evidence, hits = evidence[order], np.cumsum(toxic[order])
-    f1 = 2 * hits / (np.arange(1, len(hits) + 1) + hits[-1])
+    evidence, hits = evidence[order], np.cumsum((toxic * weights)[order])
+    f1 = 2 * hits / (np.cumsum(weights[order]) + hits[-1])
     f1[:-1][evidence[:-1] == evidence[1:]] = 0  # equal evidence falls on one side
     last = int(f1.argmax())
     return float(evidence[last : last + 2].mean())
@@ -182,7 +185,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ClassModels:
     known = _apply(texts, docs.sparkSession.sparkContext.broadcast(models), "evidence", "toxic").dropna().toArrow()
     evidence, toxic = known["evidence"].to_numpy(), known["toxic"].to_numpy()
     if 0 < toxic.sum() < len(toxic):
-        models.cut = best_cut(evidence, toxic)
+        stands_for = np.array([max(sizes[x] / TRAINING_DOCS, 1) for x in (0, 1)])
+        models.cut = best_cut(evidence, toxic, stands_for[toxic])
         models.scale = max(float(evidence[toxic == 0].std()), 1e-3)
         return models
     return ClassModels({})

@@ -279,6 +279,22 @@ def test_toxicity_on_held_out_texts(spark, docs, empty):
     assert toxicity.score_toxicity(empty, models, "doc_id").count() == 0
 
 
+def test_toxicity_cut_counts_sampled_classes_in_full(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    evidence, toxic = np.r_[draw.normal(size=90), draw.normal(size=30) + 1.5], np.repeat([0, 1], [90, 30])
+    times = np.where(toxic, 1, 8)
+    whole = toxicity.best_cut(np.repeat(evidence, times), np.repeat(toxic, times), np.ones(times.sum()))
+    assert toxicity.best_cut(evidence, toxic, times) == pytest.approx(whole)
+
+    seen, best_cut = [], toxicity.best_cut
+    monkeypatch.setattr(toxicity, "TRAINING_DOCS", 100)
+    monkeypatch.setattr(toxicity, "best_cut", lambda *x: seen.append(x) or best_cut(*x))
+    table = spark.range(900).selectExpr("id as doc_id", "concat('word', id % 7) as text", "int(id % 9 = 0) as toxic")
+    toxicity.learn_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    (_, toxic, weights), = seen
+    assert set(weights[toxic == 0]) == {8.0} and set(weights[toxic == 1]) == {1.0}
+
+
 def test_pipeline_stages(spark, tmp_path):
     import corpus_pipeline
 
