@@ -27,10 +27,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
-    others = groups.filter("doc_id != component_id").select("doc_id")
-    return docs.join(store(others, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    """One document, that with the smallest id, of each group of near duplicates.
+
+    Where several rows share that id, one of those in the group is kept.
+    """
+    groups = store(simhash.near_duplicates(docs), "near-duplicate-groups")
+    shared = store(groups.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "near-duplicate-shared-ids")
+    others = groups.filter("doc_id != component_id").select("doc_id").union(shared)
+    single = docs.join(store(others, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    if shared.isEmpty():
+        return single
+    # Rows that share an id are told apart by their texts.
+    text_hash = F.xxhash64("text")
+    rows = docs.join(shared, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    rows = store(rows, "near-duplicate-shared-rows")
+    prints = simhash.fingerprints(rows.select(text_hash.alias("doc_id"), "text")).distinct()
+    prints = prints.withColumnRenamed("doc_id", "text_hash")
+    firsts = groups.filter("doc_id = component_id").select("doc_id", "fingerprint").distinct()
+    kept = rows.withColumn("text_hash", text_hash).join(prints, "text_hash").join(firsts, ["doc_id", "fingerprint"])
+    kept = kept.groupBy("doc_id").agg(F.min_by(F.struct(*docs.columns), "text_hash").alias("row")).select("row.*")
+    return single.unionByName(kept)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

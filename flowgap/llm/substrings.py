@@ -10,8 +10,9 @@ backwards: if it is found at an earlier place, it is a repeat.
 All windows are judged on the input, so the result does not depend on the order of work. A passage that
 very many documents share is reduced in the task that reads them, before anything is shuffled.
 
-Rows and edge cases: a null text has no words; texts shorter than a window keep all. Of repeated rows with one
-doc_id, the passages of both are judged as those of one document, and removed from both where repeated.
+Rows and edge cases: a null text has no words; texts shorter than a window keep all. A window's place is its doc_id
+and word number. Rows that share a doc_id can hold a window at the same place, which makes none of them a repeat: a row
+stored twice keeps its text in both. Each row loses only the passages repeated in its own text.
 An empty table gives an empty result. Other columns of the input are kept only by ``without_repeats``.
 """
 
@@ -39,8 +40,8 @@ WORD_BYTES = 5
 # Words of the segments that are indexed together.
 INDEX_WORDS = 4_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
-SEGMENT_SCHEMA = "anchor bigint, doc_id bigint, first bigint, windows bigint, words binary"
-SPAN_SCHEMA = "doc_id bigint, first bigint, windows bigint"
+SEGMENT_SCHEMA = "anchor bigint, doc_id bigint, text_hash bigint, first bigint, windows bigint, words binary"
+SPAN_SCHEMA = "doc_id bigint, text_hash bigint, first bigint, windows bigint"
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -87,16 +88,18 @@ def repeated_anchors(docs: DataFrame) -> np.ndarray:
 
 
 def _segments_of(table: Broadcast):
-    """Segments with repeated anchors. Of equal ones in a batch, all but the first come without words: they are repeats."""
-    schema = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int64()), ("windows", pa.int64()), ("words", pa.binary())])
+    """Segments with repeated anchors. Those equal to an earlier one in a batch come without words: they are repeats."""
+    schema = pa.schema([*((x, pa.int64()) for x in ("anchor", "doc_id", "text_hash", "first", "windows")), ("words", pa.binary())])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated = table.value
         for batch in batches:
-            seen: set[bytes] = set()
+            seen: dict[bytes, tuple[int, int]] = {}
             rows = []
-            ids = batch["doc_id"].to_numpy()
-            for i in np.argsort(ids, kind="stable"):
+            ids, hashes = batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy()
+            order = np.lexsort([hashes, ids])
+            again = (np.diff(ids[order]) == 0) & (np.diff(hashes[order]) == 0)
+            for i in order[np.r_[True, ~again][: len(order)]]:
                 words = word_hashes(batch["text"][int(i)].as_py())
                 anchors, first, windows = segments(words)
                 place = anchors & np.uint64(TABLE_BITS - 1)
@@ -104,22 +107,23 @@ def _segments_of(table: Broadcast):
                 if not len(shared):
                     continue
                 short = np.ascontiguousarray(words.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES]).tobytes()
-                doc_id = int(ids[i])
+                doc_id, _ = own = int(ids[i]), int(hashes[i])
                 for anchor, at, count in zip(*(x[shared].tolist() for x in (anchors.view(np.int64), first, windows))):
                     part = short[at * WORD_BYTES : (at + count + WINDOW - 1) * WORD_BYTES]
-                    if part in seen:
-                        rows.append((doc_id, doc_id, at, count, None))
-                    else:
-                        seen.add(part)
-                        rows.append((anchor, doc_id, at, count, part))
+                    before = seen.get(part)
+                    if before and (before == own or before[0] < doc_id):
+                        rows.append((doc_id, *own, at, count, None))
+                    else:  # new, or only seen in another text of this doc_id, where its place may be a later one
+                        seen.setdefault(part, own)
+                        rows.append((anchor, *own, at, count, part))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), schema)], schema=schema)
 
     return find
 
 
-def _earlier_windows(parts: list[bytes]) -> list[np.ndarray]:
-    """For each segment, given in corpus order, which of its windows start at an earlier place."""
+def _earlier_windows(parts: list[bytes], places: np.ndarray) -> list[np.ndarray]:
+    """For each segment, which of its windows also start at an earlier place. ``places`` has that of its first window."""
     raw = np.frombuffer(b"".join(x + bytes(WORD_BYTES) for x in parts), np.uint8).reshape(-1, WORD_BYTES)
     wide = np.zeros((len(raw), 8), np.uint8)
     wide[:, :WORD_BYTES] = raw
@@ -132,30 +136,37 @@ def _earlier_windows(parts: list[bytes]) -> list[np.ndarray]:
     text[~separator] = np.unique(values[~separator], return_inverse=True)[1] + 1
     starts = np.concatenate([np.arange(a, b - WINDOW + 1) for a, b in zip(np.concatenate([[0], ends[:-1] + 1]), ends)])
     index, windows = FmIndex(text, WINDOW), sliding_window_view(text, WINDOW)
-    earlier = np.concatenate([
-        index.first_places(windows[starts[i : i + 100_000]]) < starts[i : i + 100_000] for i in range(0, len(starts), 100_000)])
-    return np.split(earlier, np.cumsum([len(x) // WORD_BYTES - WINDOW + 1 for x in parts])[:-1])
+    found = np.concatenate([index.first_places(windows[starts[i : i + 100_000]]) for i in range(0, len(starts), 100_000)])
+    sizes = np.array([len(x) // WORD_BYTES - WINDOW + 1 for x in parts])
+    edges = np.cumsum(sizes)
+    place = np.repeat(places - edges + sizes, sizes) + np.arange(edges[-1])
+    least = np.full(len(text), np.iinfo(np.int64).max)
+    np.minimum.at(least, found, place)  # equal windows are found at one place of the index
+    return np.split(least[found] < place, edges[:-1])
 
 
 def _repeats_among(table: pa.Table) -> pa.RecordBatch:
     """Runs of repeated windows among segments of whole anchor groups."""
-    order = np.lexsort([table["first"].to_numpy(), table["doc_id"].to_numpy()])
-    anchors, ids, first, windows = (table[x].to_numpy()[order] for x in ("anchor", "doc_id", "first", "windows"))
+    columns = ("anchor", "doc_id", "text_hash", "first", "windows")
+    order = np.lexsort([table[x].to_numpy() for x in ("text_hash", "first", "doc_id")])
+    own = np.stack([table[x].to_numpy()[order] for x in ("doc_id", "text_hash", "first")])
+    # Rows stored more than once give the same segments again.
+    order = order[np.r_[True, (np.diff(own) != 0).any(axis=0)][: len(order)]]
+    anchors, ids, hashes, first, windows = (table[x].to_numpy()[order] for x in columns)
+    # Document and word number as one number that sorts like both.
+    places = (np.unique(ids, return_inverse=True)[1] << 32) + first
     words = table["words"].take(pa.array(order)).to_pylist()
-    seen: set[bytes] = set()
-    new = np.zeros(len(words), bool)
-    for i, part in enumerate(words):
-        if part is not None and part not in seen:
-            seen.add(part)
-            new[i] = True
-    found = [np.stack([ids, first, windows])[:, ~new]]
+    seen: dict[bytes, int] = {}
+    new = np.array([x is not None and seen.setdefault(x, place) == place for x, place in zip(words, places.tolist())], bool)
+    found = [np.stack([ids, hashes, first, windows])[:, ~new]]
     groups, group, sizes = np.unique(anchors[new], return_inverse=True, return_counts=True)
     varied = np.flatnonzero(new)[sizes[group] > 1]
     if len(varied):
-        for i, earlier in zip(varied, _earlier_windows([words[i] for i in varied])):
+        for i, earlier in zip(varied, _earlier_windows([words[i] for i in varied], places[varied])):
             edges = np.flatnonzero(np.diff(earlier, prepend=False, append=False))
-            found.append(np.stack([np.full(len(edges) // 2, ids[i]), first[i] + edges[::2], edges[1::2] - edges[::2]]))
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, axis=1)], ["doc_id", "first", "windows"])
+            found.append(np.stack([
+                np.full(len(edges) // 2, ids[i]), np.full(len(edges) // 2, hashes[i]), first[i] + edges[::2], edges[1::2] - edges[::2]]))
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, axis=1)], ["doc_id", "text_hash", "first", "windows"])
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,9 +188,9 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Runs of windows of ``docs`` (doc_id, text) that start earlier too: doc_id, first (word number) and windows."""
+    """Runs of windows of ``docs`` (doc_id, text) that start earlier too: doc_id, text_hash, first (word number) and windows."""
     table = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs))
-    found = docs.select("doc_id", "text").mapInArrow(_segments_of(table), SEGMENT_SCHEMA)
+    found = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(_segments_of(table), SEGMENT_SCHEMA)
     return found.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats, SPAN_SCHEMA)
 
 
@@ -211,10 +222,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     Texts without repeats stay as they are; in others, the words that are left are joined by single spaces.
     """
-    runs = store(repeated_windows(docs), "repeated-windows").groupBy(F.col("doc_id").alias("of")).agg(
+    runs = store(repeated_windows(docs), "repeated-windows").groupBy(
+        F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text")).agg(
         F.collect_list(F.struct("first", "windows")).alias("runs"))
     others = [x for x in docs.columns if x not in ("text", "n_words", "n_removed")]
-    rows = docs.join(runs, F.col("doc_id") == F.col("of"), "left").select(F.struct(*others).alias("row"), "text", "runs")
+    own = (F.col("doc_id") == F.col("of")) & (F.xxhash64("text") == F.col("of_text"))
+    rows = docs.join(runs, own, "left").select(F.struct(*others).alias("row"), "text", "runs")
     kind = rows.schema["row"].dataType.simpleString()
     kept = rows.mapInArrow(_keep, f"row {kind}, text string, n_words bigint, n_removed bigint")
     return kept.select("row.*", "text", "n_words", "n_removed").select(*docs.columns, *(x for x in ("n_words", "n_removed") if x not in docs.columns))

@@ -110,6 +110,23 @@ def test_repeated_passages(docs, empty):
     assert substrings.without_repeats(empty).count() == 0
 
 
+def test_rows_that_share_an_id_keep_one_copy(spark, tmp_path):
+    import corpus_pipeline
+
+    other = " ".join(f"w{i}" for i in range(30))
+    rows = [(1, LINE), (1, LINE), (2, f"{other} a b"), (2, f"x {other}"), (3, f"y {LINE}"), (4, f"{LINE} {other}"), (4, "z")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    got = sorted((r.doc_id, r.text) for r in substrings.without_repeats(docs).collect())
+    # In document 2 the shared passage starts one word later in the second text, which makes that one the repeat.
+    assert got == sorted([(1, LINE), (1, LINE), (2, f"{other} a b"), (2, "x"), (3, "y"), (4, ""), (4, "z")])
+
+    rows = [(1, LINE), (1, LINE), (2, LINE), (2, other), (3, "z"), (3, "z")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    kept = corpus_pipeline.cut_repeated_passages(spark, corpus_pipeline.store(kept, "test"), str(tmp_path))
+    assert sorted(map(tuple, kept.collect())) == [(1, LINE), (2, other), (3, "z")]
+
+
 def test_near_duplicates(docs, empty):
     def of(text):
         words = split(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
