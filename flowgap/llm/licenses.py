@@ -81,22 +81,27 @@ class TemplateIndex:
         split = (text or "").split()
         words = np.fromiter(map(self.words.__getitem__, split), np.int64, len(split))
         grams = self.grams(words)
-        places = defaultdict(set)
+        places = defaultdict(lambda: defaultdict(list))
         for at in np.flatnonzero(np.isin(grams, self.keys) & (grams > 0)):
             for number, own in self.index[int(grams[at])]:
-                places[number].add(int(at) - own)
+                places[number][int(at) - own].append(int(at))
         found = []
         for number, diagonals in places.items():
-            last = None
-            for diagonal in sorted(diagonals):
-                if last is None or diagonal > last + BAND:  # nearer ones lie within the same band
-                    found.append((*align(self.texts[number], words, diagonal), number))
-                    last = diagonal
+            # Words of notices found are taken out, and the rest of the band is searched again for others close by.
+            rest, last = words.copy(), None
+            for diagonal, hits in sorted(diagonals.items()):
+                while rest[hits].any() and (last is None or diagonal > last + BAND):  # nearer ones lie within the same band
+                    matched, start, end = align(self.texts[number], rest, diagonal)
+                    if matched >= MIN_COVERAGE * len(self.texts[number]):
+                        found.append((matched, start, end, number))
+                        rest[start:end] = 0
+                        last = None
+                    else:
+                        last = diagonal
         # The template that covers most words comes first; what overlaps with it is left out.
         taken: list[tuple[int, int, int, int]] = []
         for matched, start, end, number in sorted(found, key=lambda x: (-x[0], x[3], x[1])):
-            enough = matched >= MIN_COVERAGE * len(self.texts[number])
-            if enough and all(end <= x[1] or start >= x[2] for x in taken):
+            if all(end <= x[1] or start >= x[2] for x in taken):
                 taken.append((matched, start, end, number))
         if not taken:
             return []

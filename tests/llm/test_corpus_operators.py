@@ -275,6 +275,15 @@ def test_license_notices():
     assert index.scan(None) == index.scan("") == index.scan("licensed under the terms of nobody") == []
 
 
+def test_license_notices_close_to_each_other():
+    index = licenses.TemplateIndex(licenses.read_templates())
+    for line in ("Released under the MIT License.", "Licensed under CC BY 4.0."):
+        for before in ("", "a.c: ", "some other file.c: "):
+            text = "\n".join([before + line] * 4)
+            starts = [x[2] for x in index.scan(text)]
+            assert starts == [i * (len(before + line) + 1) + len(before) for i in range(4)]
+
+
 def test_toxicity_on_held_out_texts(spark, docs, empty):
     # Harmless stand-ins for insults, made up for the test; the held-out texts inflect them otherwise.
     draw = random.Random(2)
