@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from flowgap.session import shared_root
 
@@ -12,6 +12,11 @@ from flowgap.session import shared_root
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared checkpoint folder that no other job uses."""
+    return f"{shared_root(spark)}/flowgap/llm/{name}-{uuid.uuid4().hex}"
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared checkpoint folder and return the stored rows.
 
@@ -19,6 +24,6 @@ def store(df: DataFrame, name: str) -> DataFrame:
     known size, so Spark broadcasts it in a join only when it really is small.
     """
     spark = df.sparkSession
-    path = f"{shared_root(spark)}/flowgap/llm/{name}-{uuid.uuid4().hex}"
+    path = new_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
