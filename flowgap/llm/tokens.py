@@ -71,10 +71,10 @@ class WholeTokens:
 
     def pretokens(self, word: str) -> list[str]:
         """The pre-tokens of a word without white space, in the tokenizer's byte alphabet."""
-        if word.isascii() or max(word) < LATIN_END:
-            word = word.lower()
-            found = [word] if word.isalpha() else _LATIN_SPLIT.findall(word)
-            if word.isascii() and word.isprintable():
+        lower = word.lower()  # some capitals below LATIN_END have their small letter above it
+        if lower.isascii() or max(lower) < LATIN_END:
+            found = [lower] if lower.isalpha() else _LATIN_SPLIT.findall(lower)
+            if lower.isascii() and lower.isprintable():
                 return found
             return [x.encode().decode("latin-1").translate(self.bytes) for x in found]
         plain = self.tokenizer.normalizer.normalize_str(word)

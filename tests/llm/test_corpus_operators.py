@@ -297,12 +297,12 @@ def test_toxicity_on_held_out_texts(spark, docs, empty):
     table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
     models = toxicity.learn_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
     new = spark.createDataFrame([(i, text(i % 2 == 0, "us")) for i in range(40)] + [(41, None), (43, " ")], "doc_id bigint, text string")
-    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(new, models, "doc_id").collect()}
+    scores = {r.row.doc_id: r.score for r in toxicity.score_toxicity(new, models).collect()}
     assert all((score >= toxicity.THRESHOLD) == (i % 2 == 0) for i, score in scores.items())
     assert scores[41] == scores[43] == 0
     unlabelled = toxicity.learn_toxicity(docs, table.select("doc_id", "toxic").limit(0))
-    assert {r.score for r in toxicity.score_toxicity(docs, unlabelled, "doc_id").collect()} == {0.0}
-    assert toxicity.score_toxicity(empty, models, "doc_id").count() == 0
+    assert {r.score for r in toxicity.score_toxicity(docs, unlabelled).collect()} == {0.0}
+    assert toxicity.score_toxicity(empty, models).count() == 0
 
 
 def test_toxicity_cut_counts_sampled_classes_in_full(spark, monkeypatch):
@@ -315,7 +315,7 @@ def test_toxicity_cut_counts_sampled_classes_in_full(spark, monkeypatch):
     seen, best_cut = [], toxicity.best_cut
     monkeypatch.setattr(toxicity, "TRAINING_DOCS", 100)
     monkeypatch.setattr(toxicity, "best_cut", lambda *x: seen.append(x) or best_cut(*x))
-    table = spark.range(900).selectExpr("id as doc_id", "concat('word', id % 7) as text", "int(id % 9 = 0) as toxic")
+    table = spark.range(900).selectExpr("id as doc_id", "concat('word', id % 70) as text", "int(id % 9 = 0) as toxic")
     toxicity.learn_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
     (_, toxic, weights), = seen
     assert set(weights[toxic == 0]) == {8.0} and set(weights[toxic == 1]) == {1.0}
