@@ -22,8 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """Documents that the toxicity models, learned from the table ``labels``, do not call toxic."""
     labels = read_table(spark, data_dir, "labels", ["doc_id", "toxic"]).filter(~toxicity.held_out())
     models = toxicity.learn_toxicity(docs, labels)
-    scored = toxicity.score_toxicity(docs, models, *docs.columns)
-    return scored.filter(F.col("score") < toxicity.THRESHOLD).select(*docs.columns)
+    return toxicity.score_toxicity(docs, models).filter(F.col("score") < toxicity.THRESHOLD).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
