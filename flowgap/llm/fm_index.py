@@ -1,4 +1,4 @@
-"""A compressed full-text index over word numbers, searched backwards for many patterns at once."""
+"""A compressed full-text index over word numbers, searched backwards from many places at once."""
 
 from __future__ import annotations
 
@@ -20,17 +20,18 @@ def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
 
 
 class FmIndex:
-    """Finds patterns of up to ``depth`` symbols in ``text``, whose symbols are 1, 2, ...; 0 separates its parts.
+    """Matching statistics of ``text``, whose symbols are 1, 2, ...; 0 separates its parts.
 
-    The index keeps the symbol before each suffix as a wavelet tree: one packed row of bits per binary digit, with
-    running counts, through which the number of any symbol before a position is read digit by digit.
+    The index keeps only the symbol before each suffix, as a wavelet tree: one packed row of bits per binary digit, with
+    running counts, through which the number of any symbol before a position is read digit by digit. Neither the
+    text nor the order of its suffixes is kept.
     """
 
     def __init__(self, text: np.ndarray, depth: int):
-        self.suffixes = sorted_suffixes(text, depth)
+        self.depth = depth
         counts = np.bincount(text, minlength=1)
         self.below = np.concatenate([[0], np.cumsum(counts)])
-        before = text[self.suffixes - 1]  # position 0 takes the last symbol, a separator
+        before = text[sorted_suffixes(text, depth) - 1]  # position 0 takes the last symbol, a separator
         self.levels = []
         for digit in reversed(range(max(int(len(counts) - 1).bit_length(), 1))):
             bits = (before >> digit & 1).astype(bool)
@@ -47,18 +48,23 @@ class FmIndex:
             places = np.where(symbols >> digit & 1, zeros + count, places - count)
         return places
 
-    def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The range of suffixes that start with each row of ``patterns``; an empty range if there are none."""
-        symbols = patterns[:, -1]
+    def matches(self, text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Matching statistics at positions of the indexed ``text``, searched backwards from each of ``ends``.
+
+        Returns how many symbols up to there, at most ``depth``, occur more than once, and a number that is the same
+        for equal sequences of that length. Searches end one by one, as soon as nothing else matches.
+        """
+        length, found = np.zeros(len(ends), np.int64), np.full(len(ends), -1)
+        active, symbols = np.arange(len(ends)), text[ends]
         low, high = self.below[symbols], self.below[symbols + 1]
-        for column in range(patterns.shape[1] - 2, -1, -1):
-            symbols = patterns[:, column]
-            ends = self._descend(np.concatenate([symbols, symbols]), np.concatenate([low, high]))
+        for step in range(1, self.depth + 1):
+            shared = (high - low > 1) & (symbols > 0)
+            active, low, high = active[shared], low[shared], high[shared]
+            length[active], found[active] = step, low
+            if step == self.depth or not len(active):
+                break
+            symbols = text[ends[active] - step]
+            places = self._descend(np.concatenate([symbols, symbols]), np.concatenate([low, high]))
             start = self.below[symbols] - self.starts[symbols]
-            low, high = start + ends[: len(low)], start + ends[len(low) :]
-        return low, high
-
-    def first_places(self, patterns: np.ndarray) -> np.ndarray:
-        """Where each pattern of the full depth starts for the first time in the text, or -1."""
-        low, high = self.search(patterns)
-        return np.where(low < high, self.suffixes[np.minimum(low, len(self.suffixes) - 1)], -1)
+            low, high = start + places[: len(low)], start + places[len(low) :]
+        return length, found

@@ -11,8 +11,8 @@ that the words taken come close to the target: they miss it by less than one doc
 Rows and edge cases: a null text has no words; a null source is a source of its
 own and comes last in the source order; documents without words are never
 taken. Repeated rows count as separate documents, but rows that share a
-``doc_id`` are selected together. An empty table gives an empty result. Columns
-of the input that clash with an added column are replaced by it.
+``doc_id`` are selected together. An empty table gives an empty result. Other
+columns of the input may have any name.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowgap.llm.storage import WORD_PATTERN, store
+from flowgap.llm.storage import WORD_PATTERN, store, whole_row
 from flowgap.sources.tables import read_table
 
 WEIGHTS = (1, 2, 3)
@@ -68,14 +68,13 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epo
 def mix_sources(
     docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = SEED,
 ) -> DataFrame:
-    """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``, the times each document is taken.
+    """Per row of ``docs``: ``row``, a struct of all its columns, with size, source_size, target and copies, the times it is taken.
 
     Needs the columns doc_id, source and text. Reads the texts twice: once for
     the source sizes and once for the result; only sizes are shuffled.
     """
     order = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    kept = docs.drop("size", "source_size", "target", "copies")
-    sized = store(kept.select("doc_id", "source", order.alias("place"), _words("text").alias("size")), "mix-sizes")
+    sized = store(docs.select("doc_id", "source", order.alias("place"), _words("text").alias("size")), "mix-sizes")
     slices = sized.groupBy("source", F.shiftright("place", 64 - SLICE_BITS).alias("slice")).agg(F.sum("size").alias("words"))
     slices = store(slices, "mix-slices")
     targets = source_targets(slices.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_epochs)
@@ -85,10 +84,10 @@ def mix_sources(
     plan = _selection_ends(sized, slices, store(plan, "mix-targets"))
     once_more = F.col("extra").isNotNull() & ((order < F.col("next_place")) | F.col("doc_id").eqNullSafe(F.col("top_up")))
     return (
-        kept.join(plan, F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("size", _words("text"))
+        docs.select(whole_row(docs), "doc_id", "source", _words("text").alias("size"))
+        .join(plan, F.col("source").eqNullSafe(F.col("of")))
         .withColumn("copies", F.when(F.col("size") > 0, F.col("epochs") + once_more.cast("int")).otherwise(0))
-        .drop("of", "epochs", "extra", "next_place", "top_up")
+        .select("row", "size", "source_size", "target", "copies")
     )
 
 
@@ -134,11 +133,12 @@ def _selection_ends(sized: DataFrame, slices: DataFrame, plan: DataFrame) -> Dat
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus itself: each document's row as often as it is taken, with the columns of ``docs``."""
     mixed = mix_sources(docs, **options).filter("copies > 0")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document of ``documents``: its size, its source's size and target, and the words the mix takes of it."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "source", "text"])
     mixed = mix_sources(docs)
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return mixed.select("row.doc_id", "size", "source_size", "target", taken, "row.source")

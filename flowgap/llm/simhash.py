@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from flowgap.llm.buckets import bucket_cells, cell_runs
 from flowgap.llm.components import connected_components
-from flowgap.llm.storage import store
+from flowgap.llm.storage import store, whole_row
 from flowgap.sources.tables import read_table
 
 BITS = 64
@@ -151,6 +151,26 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = R
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of ``docs``, that with the smallest doc_id, of each group of near duplicates.
+
+    Where several rows share that id, one of those in the group is kept.
+    """
+    groups = store(near_duplicates(docs), "near-duplicate-groups")
+    shared = store(groups.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "near-duplicate-shared-ids")
+    others = groups.filter("doc_id != component_id").select("doc_id").union(shared)
+    rows = docs.select(whole_row(docs), "doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    single = rows.join(store(others, "near-duplicates"), "doc_id", "left_anti").select("row.*")
+    if shared.isEmpty():
+        return single
+    # Rows that share an id are told apart by their texts.
+    rows = store(rows.join(shared, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]), "near-duplicate-shared-rows")
+    prints = fingerprints(rows.select(F.col("text_hash").alias("doc_id"), "text")).distinct().withColumnRenamed("doc_id", "text_hash")
+    firsts = groups.filter("doc_id = component_id").select("doc_id", "fingerprint").distinct()
+    kept = rows.join(prints, "text_hash").join(firsts, ["doc_id", "fingerprint"])
+    return single.unionByName(kept.groupBy("doc_id").agg(F.min_by("row", "text_hash").alias("row")).select("row.*"))
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every row of ``documents``."""
     found = near_duplicates(read_table(spark, data_dir, "documents", ["doc_id", "text"]))

@@ -1,10 +1,13 @@
-"""Stored intermediate tables and the word pattern shared by the text operators."""
+"""What the corpus operators share: stored intermediate tables, whole rows as one column, the word pattern."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowgap.session import shared_root
 
@@ -17,6 +20,24 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/flowgap/llm/{name}-{uuid.uuid4().hex}"
 
 
+# Per open scope of ``dropping_intermediates``, the folders of the tables stored in it.
+_scopes: list[list[str]] = []
+
+
+@contextmanager
+def dropping_intermediates(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove the tables that are stored inside this scope when it ends, but for those taken out of the list that it gives."""
+    made: list[str] = []
+    _scopes.append(made)
+    try:
+        yield made
+    finally:
+        _scopes.remove(made)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared checkpoint folder and return the stored rows.
 
@@ -25,5 +46,12 @@ def store(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_folder(spark, name)
+    if _scopes:
+        _scopes[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of ``docs`` as the struct ``row``, in which no name can clash with those that an operator adds."""
+    return F.struct(*("`" + name.replace("`", "``") + "`" for name in docs.columns)).alias("row")

@@ -4,8 +4,9 @@ A window is ``WINDOW`` consecutive words. Each window has an anchor: of its shor
 least hash. Equal windows have equal anchors, so texts are cut into segments, runs of windows with one
 anchor, and the segments are dealt to shards by anchor. Only anchors seen more than once matter; a
 bit table of fixed size tells them from most others. In a shard, copies of a whole segment are settled at once.
-Where segments of one anchor differ, an FM-index is built over them and every window is searched in it
-backwards: if it is found at an earlier place, it is a repeat.
+Where segments of one anchor differ, a compressed FM-index is built over them, and backward search gives the matching
+statistics of each: how many words up to a place occur elsewhere too. Where that reaches a window's length and
+one of its copies starts earlier, the window is a repeat; repeats in a row are reported as one interval.
 
 All windows are judged on the input, so the result does not depend on the order of work. A passage that
 very many documents share is reduced in the task that reads them, before anything is shuffled.
@@ -13,7 +14,7 @@ very many documents share is reduced in the task that reads them, before anythin
 Rows and edge cases: a null text has no words; texts shorter than a window keep all. A window's place is its doc_id
 and word number. Rows that share a doc_id can hold a window at the same place, which makes none of them a repeat: a row
 stored twice keeps its text in both. Each row loses only the passages repeated in its own text.
-An empty table gives an empty result. Other columns of the input are kept only by ``without_repeats``.
+An empty table gives an empty result. Other columns of the input may have any name; ``without_repeats`` keeps them.
 """
 
 from __future__ import annotations
@@ -22,13 +23,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowgap.llm.fm_index import FmIndex
-from flowgap.llm.storage import store
+from flowgap.llm.storage import store, whole_row
 from flowgap.sources.tables import read_table
 
 WINDOW = 20
@@ -38,7 +39,7 @@ TABLE_BITS = 1 << 28
 # Bytes kept of a word's hash in a segment.
 WORD_BYTES = 5
 # Words of the segments that are indexed together.
-INDEX_WORDS = 4_000_000
+INDEX_WORDS = 2_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SEGMENT_SCHEMA = "anchor bigint, doc_id bigint, text_hash bigint, first bigint, windows bigint, words binary"
 SPAN_SCHEMA = "doc_id bigint, text_hash bigint, first bigint, windows bigint"
@@ -135,14 +136,16 @@ def _earlier_windows(parts: list[bytes], places: np.ndarray) -> list[np.ndarray]
     text = np.zeros(len(values), np.int64)
     text[~separator] = np.unique(values[~separator], return_inverse=True)[1] + 1
     starts = np.concatenate([np.arange(a, b - WINDOW + 1) for a, b in zip(np.concatenate([[0], ends[:-1] + 1]), ends)])
-    index, windows = FmIndex(text, WINDOW), sliding_window_view(text, WINDOW)
-    found = np.concatenate([index.first_places(windows[starts[i : i + 100_000]]) for i in range(0, len(starts), 100_000)])
+    index = FmIndex(text, WINDOW)
+    parts_found = [index.matches(text, starts[i : i + 100_000] + WINDOW - 1) for i in range(0, len(starts), 100_000)]
+    length, found = (np.concatenate(x) for x in zip(*parts_found))
+    repeated = length >= WINDOW
     sizes = np.array([len(x) // WORD_BYTES - WINDOW + 1 for x in parts])
     edges = np.cumsum(sizes)
     place = np.repeat(places - edges + sizes, sizes) + np.arange(edges[-1])
     least = np.full(len(text), np.iinfo(np.int64).max)
-    np.minimum.at(least, found, place)  # equal windows are found at one place of the index
-    return np.split(least[found] < place, edges[:-1])
+    np.minimum.at(least, found[repeated], place[repeated])  # equal windows have one number in the index
+    return np.split(repeated & (least[found] < place), edges[:-1])
 
 
 def _repeats_among(table: pa.Table) -> pa.RecordBatch:
@@ -218,23 +221,23 @@ def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``text`` reduced to the words that no repeated window covers, and n_words and n_removed.
+    """Per row of ``docs``: ``row``, a struct of all its columns with ``text`` reduced to the words that no repeated window
+    covers, and n_words and n_removed.
 
     Texts without repeats stay as they are; in others, the words that are left are joined by single spaces.
     """
-    runs = store(repeated_windows(docs), "repeated-windows").groupBy(
-        F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text")).agg(
+    runs = store(repeated_windows(docs), "repeated-windows").groupBy("doc_id", "text_hash").agg(
         F.collect_list(F.struct("first", "windows")).alias("runs"))
-    others = [x for x in docs.columns if x not in ("text", "n_words", "n_removed")]
-    own = (F.col("doc_id") == F.col("of")) & (F.xxhash64("text") == F.col("of_text"))
-    rows = docs.join(runs, own, "left").select(F.struct(*others).alias("row"), "text", "runs")
-    kind = rows.schema["row"].dataType.simpleString()
-    kept = rows.mapInArrow(_keep, f"row {kind}, text string, n_words bigint, n_removed bigint")
-    return kept.select("row.*", "text", "n_words", "n_removed").select(*docs.columns, *(x for x in ("n_words", "n_removed") if x not in docs.columns))
+    rows = docs.select(whole_row(docs), "doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    rows = rows.join(runs, ["doc_id", "text_hash"], "left").select(F.col("row").dropFields("text").alias("row"), "text", "runs")
+    schema = StructType([rows.schema["row"]]).add("text", "string").add("n_words", "long").add("n_removed", "long")
+    kept = rows.mapInArrow(_keep, schema)
+    fields = (F.col("text") if x == "text" else F.col("row").getField(x).alias(x) for x in docs.columns)
+    return kept.select(F.struct(*fields).alias("row"), "n_words", "n_removed")
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row of ``documents``: its words, how many repeated passages cover, and a checksum of the others."""
-    kept = without_repeats(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    kept = without_repeats(read_table(spark, data_dir, "documents", ["doc_id", "text"])).select("row.*", "n_words", "n_removed")
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))

@@ -31,8 +31,9 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from flowgap.llm.storage import store
+from flowgap.llm.storage import store, whole_row
 from flowgap.sources.tables import read_table
 
 # Letters of the longest sequences, and what is taken off their counts.
@@ -293,7 +294,7 @@ def _apply(docs: DataFrame, shared: Broadcast, column: str) -> DataFrame:
             values = np.concatenate([np.zeros(0), *(of_texts(x) for x in chunks(batch["text"]))])
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(values, pa.float64())], ["row", column])
 
-    return docs.select("row", "text").mapInArrow(of, f"row {docs.schema['row'].dataType.simpleString()}, {column} double")
+    return docs.select("row", "text").mapInArrow(of, StructType([docs.schema["row"]]).add(column, "double"))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ClassModels:
@@ -327,7 +328,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ClassModels:
 def score_toxicity(docs: DataFrame, models: ClassModels) -> DataFrame:
     """Per row of ``docs``: ``row``, a struct of all its columns, and the score of its text: 0 to 1, toxic from ``THRESHOLD``."""
     shared = docs.sparkSession.sparkContext.broadcast(models)
-    return _apply(docs.select(F.struct(*docs.columns).alias("row"), "text"), shared, "score")
+    return _apply(docs.select(whole_row(docs), "text"), shared, "score")
 
 
 def held_out() -> Column:

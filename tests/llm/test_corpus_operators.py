@@ -105,8 +105,8 @@ def test_repeated_passages(docs, empty):
             seen.add(window)
         want[doc_id] = (len(words), int(gone.sum()), [x for x, g in zip(words, gone) if not g])
     kept = substrings.without_repeats(docs)
-    assert kept.columns == [*docs.columns, "n_words", "n_removed"]
-    assert {r.doc_id: (r.n_words, r.n_removed, split(r.text)) for r in kept.collect()} == want
+    assert kept.select("row.*").columns == docs.columns
+    assert {r.row.doc_id: (r.n_words, r.n_removed, split(r.row.text)) for r in kept.collect()} == want
     assert substrings.without_repeats(empty).count() == 0
 
 
@@ -116,7 +116,7 @@ def test_rows_that_share_an_id_keep_one_copy(spark, tmp_path):
     other = " ".join(f"w{i}" for i in range(30))
     rows = [(1, LINE), (1, LINE), (2, f"{other} a b"), (2, f"x {other}"), (3, f"y {LINE}"), (4, f"{LINE} {other}"), (4, "z")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
-    got = sorted((r.doc_id, r.text) for r in substrings.without_repeats(docs).collect())
+    got = sorted((r.row.doc_id, r.row.text) for r in substrings.without_repeats(docs).collect())
     # In document 2 the shared passage starts one word later in the second text, which makes that one the repeat.
     assert got == sorted([(1, LINE), (1, LINE), (2, f"{other} a b"), (2, "x"), (3, "y"), (4, ""), (4, "z")])
 
@@ -175,7 +175,7 @@ def test_shards_are_even_and_gapless(docs, empty):
 
 
 def test_mixing_reaches_its_targets(docs, empty):
-    got = mixing.mix_sources(docs).collect()
+    got = mixing.mix_sources(docs).select("row.doc_id", "row.source", "size", "source_size", "target", "copies").collect()
     sizes = {r[0]: len(split(r[1])) for r in rows_made_up()}
     assert {r.doc_id: r["size"] for r in got} == sizes
     assert sum({r.source: r.target for r in got}.values()) == pytest.approx(sum(sizes.values()))
@@ -184,7 +184,7 @@ def test_mixing_reaches_its_targets(docs, empty):
         assert own[0].source_size == sum(sizes[r.doc_id] for r in own) and own[0].target <= 3 * own[0].source_size + 1e-6
         assert abs(sum(r["size"] * r.copies for r in own) - own[0].target) <= max(r["size"] for r in own)
         assert all(0 <= r.copies <= 3 for r in own)
-    assert sorted(mixing.mix_sources(docs.repartition(5)).select("doc_id", "copies").collect()) == sorted((r.doc_id, r.copies) for r in got)
+    assert sorted(mixing.mix_sources(docs.repartition(5)).select("row.doc_id", "copies").collect()) == sorted((r.doc_id, r.copies) for r in got)
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in got)
     assert mixing.mix_sources(empty).count() == 0
@@ -201,7 +201,7 @@ def test_selection_that_ends_before_the_first_slice(spark):
     ids = [r.id for r in spark.range(60_000).filter(first).limit(2).collect()]
     # "a" is held at its cap; the one document of "b" is larger than the extra words of its source.
     rows = [(ids[0], "a", "w " * 5), (ids[1], "b", "w " * 1000), (60_000, "c", "w " * 900), (60_001, "c", "w " * 100)]
-    got = {r.doc_id: r for r in mixing.mix_sources(spark.createDataFrame(rows, "doc_id bigint, source string, text string")).collect()}
+    got = {r.row.doc_id: r for r in mixing.mix_sources(spark.createDataFrame(rows, "doc_id bigint, source string, text string")).collect()}
     assert got[ids[0]].copies == mixing.MAX_EPOCHS and got[ids[0]].target == 15
     assert got[ids[1]].copies == 1 and got[ids[1]].target == pytest.approx(796)
 
@@ -321,6 +321,22 @@ def test_toxicity_cut_counts_sampled_classes_in_full(spark, monkeypatch):
     assert set(weights[toxic == 0]) == {8.0} and set(weights[toxic == 1]) == {1.0}
 
 
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    import corpus_pipeline
+
+    names = ["score", "evidence", "toxic", "extra", "of", "size", "copies", "runs", "n_words", "fingerprint", "text_hash", "row", "a.b"]
+    texts = [f"{LINE} x{i}" for i in range(4)] + [" ".join(f"v{i}w{j}" for j in range(30)) for i in range(8)]
+    rows = [(i // 2 if i > 9 else i, x, "s", *(f"{name}{i}" for name in names)) for i, x in enumerate(texts)]  # ids 5 are shared
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    spark.createDataFrame([(i, i % 2) for i in range(12)], "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    values = {tuple(r[3:]) for r in rows}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns, name
+        got = [tuple(r)[3:] for r in found.collect()]
+        assert got and set(got) <= values, name
+
+
 def test_pipeline_stages(spark, tmp_path):
     import corpus_pipeline
 
@@ -337,6 +353,20 @@ def test_pipeline_stages(spark, tmp_path):
         assert found.select(F.sum("length")).first()[0] is not None or not docs.count()
 
 
+def test_pipeline_leaves_only_its_result(spark, tmp_path):
+    import corpus_pipeline
+    from flowgap.session import shared_root
+
+    columns = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    spark.createDataFrame([(*r[:4], len(r[1] or "")) for r in rows_made_up()], columns).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(0, 1)], "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    folder = f"{shared_root(spark)}/flowgap/llm"
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    (left,) = set(os.listdir(folder)) - before
+    assert left.startswith("pipeline-packing") and result.count() > 0
+
+
 def test_kept_words_have_a_checksum(spark, tmp_path):
     rows = [(1, f"a  {LINE}"), (2, LINE), (3, None)]
     spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
