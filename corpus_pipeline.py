@@ -4,7 +4,7 @@ Each stage is a function ``(spark, docs, data_dir) -> DataFrame`` over all rows
 kept. Every stage but the last returns the columns of ``docs``; its result is stored as
 Parquet, and the next stage reads it from there, so a lost executor never costs more than one stage.
 
-An empty corpus passes through all stages. Null texts pass the filters as empty ones, and
+An empty corpus passes through all stages. Other columns than those of ``documents`` may have any name and are kept. Null texts pass the filters as empty ones, and
 mixing leaves out documents without words.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgap.llm import mixing, packing, simhash, substrings, toxicity
-from flowgap.llm.storage import store
+from flowgap.llm.storage import dropping_intermediates, store
 from flowgap.sources.tables import read_table
 
 
@@ -26,34 +26,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates.
-
-    Where several rows share that id, one of those in the group is kept.
-    """
-    groups = store(simhash.near_duplicates(docs), "near-duplicate-groups")
-    shared = store(groups.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "near-duplicate-shared-ids")
-    others = groups.filter("doc_id != component_id").select("doc_id").union(shared)
-    single = docs.join(store(others, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
-    if shared.isEmpty():
-        return single
-    # Rows that share an id are told apart by their texts.
-    text_hash = F.xxhash64("text")
-    rows = docs.join(shared, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
-    rows = store(rows, "near-duplicate-shared-rows")
-    prints = simhash.fingerprints(rows.select(text_hash.alias("doc_id"), "text")).distinct()
-    prints = prints.withColumnRenamed("doc_id", "text_hash")
-    firsts = groups.filter("doc_id = component_id").select("doc_id", "fingerprint").distinct()
-    kept = rows.withColumn("text_hash", text_hash).join(prints, "text_hash").join(firsts, ["doc_id", "fingerprint"])
-    kept = kept.groupBy("doc_id").agg(F.min_by(F.struct(*docs.columns), "text_hash").alias("row")).select("row.*")
-    return single.unionByName(kept)
+    """One document, that with the smallest id, of each group of near duplicates."""
+    return simhash.without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that occur earlier in the corpus; those with nothing left go."""
-    kept = substrings.without_repeats(docs).filter("n_removed = 0 or n_removed < n_words")
+    kept = substrings.without_repeats(docs).filter("n_removed = 0 or n_removed < n_words").select("row.*")
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+    return kept
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -76,8 +58,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the table ``documents``."""
+    """All stages over the table ``documents``. Only the last one's result stays stored."""
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, data_dir), f"pipeline-{name.replace(' ', '-')}")
+    with dropping_intermediates(spark) as results:
+        for name, stage in STAGES:
+            with dropping_intermediates(spark) as made:
+                docs = store(stage(spark, docs, data_dir), f"pipeline-{name.replace(' ', '-')}")
+                results.append(made.pop())
+        results.pop()
     return docs
