@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowgap.llm.arrays import releasing
 from flowgap.llm.tokens import id_bytes, token_encoder, tokenizer_path
 from flowgap.sources.tables import read_table
 
@@ -36,8 +37,8 @@ ID_BYTES = 4
 # Sequence numbers of a partition start at its number times this.
 SEQUENCES_PER_PARTITION = 1 << 40
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
-# Rows of one output batch.
-BATCH = 5_000
+# Finished windows of one output batch.
+BATCH = 500
 
 # A piece of a document: doc_id, number of its first id, ids, number of ids of the whole document.
 Piece = tuple[int, int, bytes, int]
@@ -138,7 +139,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         if rows:
             yield batch_of()
 
-    return docs.select("doc_id", "text").mapInArrow(pack, PIECE_SCHEMA)
+    return docs.select("doc_id", "text").mapInArrow(releasing(pack), PIECE_SCHEMA)
 
 
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

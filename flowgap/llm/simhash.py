@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowgap.llm.arrays import releasing
 from flowgap.llm.buckets import bucket_cells, cell_runs
 from flowgap.llm.components import connected_components
 from flowgap.llm.storage import store, whole_row
@@ -60,7 +61,7 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
             found = np.array([fingerprint(x.as_py(), words) for x in batch["text"]], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found)], ["doc_id", "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(of, "doc_id bigint, fingerprint bigint")
+    return docs.select("doc_id", "text").mapInArrow(releasing(of), "doc_id bigint, fingerprint bigint")
 
 
 class BitPlanes:
@@ -144,7 +145,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = R
     prints = store(fingerprints(docs, words), "simhash-fingerprints")
     distinct = store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "simhash-distinct")
     rows = distinct.select("fingerprint", F.col("doc_id").alias("id"), F.explode(F.array(*_buckets(radius))).alias("bucket"))
-    links = bucket_cells(rows, BUCKET_ROWS).mapInArrow(_bucket_links(radius), "a bigint, b bigint")
+    links = bucket_cells(rows, BUCKET_ROWS).mapInArrow(releasing(_bucket_links(radius)), "a bigint, b bigint")
     linked = connected_components(links)
     groups = distinct.join(linked, distinct["doc_id"] == linked["node"], "left").select(
         "fingerprint", F.coalesce("component", "doc_id").alias("component_id"))

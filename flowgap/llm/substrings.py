@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flowgap.llm.arrays import releasing
 from flowgap.llm.fm_index import FmIndex
 from flowgap.llm.storage import store, whole_row
 from flowgap.sources.tables import read_table
@@ -39,7 +40,7 @@ TABLE_BITS = 1 << 28
 # Bytes kept of a word's hash in a segment.
 WORD_BYTES = 5
 # Words of the segments that are indexed together.
-INDEX_WORDS = 2_000_000
+INDEX_WORDS = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SEGMENT_SCHEMA = "anchor bigint, doc_id bigint, text_hash bigint, first bigint, windows bigint, words binary"
 SPAN_SCHEMA = "doc_id bigint, text_hash bigint, first bigint, windows bigint"
@@ -79,7 +80,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_anchors(docs: DataFrame) -> np.ndarray:
     """Bit table of the anchors that occur more than once, as 64-bit words."""
-    counts = docs.select("text").mapInArrow(_anchors, "anchor bigint, count bigint").groupBy("anchor").agg(F.sum("count").alias("count"))
+    counts = docs.select("text").mapInArrow(releasing(_anchors), "anchor bigint, count bigint").groupBy("anchor").agg(F.sum("count").alias("count"))
     bit = F.col("anchor").bitwiseAND(F.lit(TABLE_BITS - 1))
     words = counts.filter("count > 1").select(F.shiftright(bit, 6).alias("word"), F.expr("shiftleft(1L, cast(anchor & 63 as int))").alias("bit"))
     rows = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
@@ -193,8 +194,8 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Runs of windows of ``docs`` (doc_id, text) that start earlier too: doc_id, text_hash, first (word number) and windows."""
     table = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs))
-    found = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(_segments_of(table), SEGMENT_SCHEMA)
-    return found.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats, SPAN_SCHEMA)
+    found = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(releasing(_segments_of(table)), SEGMENT_SCHEMA)
+    return found.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(releasing(_repeats), SPAN_SCHEMA)
 
 
 def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +232,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     rows = docs.select(whole_row(docs), "doc_id", "text", F.xxhash64("text").alias("text_hash"))
     rows = rows.join(runs, ["doc_id", "text_hash"], "left").select(F.col("row").dropFields("text").alias("row"), "text", "runs")
     schema = StructType([rows.schema["row"]]).add("text", "string").add("n_words", "long").add("n_removed", "long")
-    kept = rows.mapInArrow(_keep, schema)
+    kept = rows.mapInArrow(releasing(_keep), schema)
     fields = (F.col("text") if x == "text" else F.col("row").getField(x).alias(x) for x in docs.columns)
     return kept.select(F.struct(*fields).alias("row"), "n_words", "n_removed")
 

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowgap.llm.arrays import releasing
 from flowgap.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -175,7 +176,7 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
                 [batch["doc_id"], batch["n_bytes"], pa.array(tokens, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
 
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")
-    return docs.select("doc_id", n_bytes, "text").mapInArrow(count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
+    return docs.select("doc_id", n_bytes, "text").mapInArrow(releasing(count), "doc_id bigint, n_bytes bigint, n_tokens bigint")
 
 
 def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

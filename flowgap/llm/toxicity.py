@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flowgap.llm.arrays import releasing
 from flowgap.llm.storage import store, whole_row
 from flowgap.sources.tables import read_table
 
@@ -44,14 +45,14 @@ WORD_DISCOUNT = 2.5
 RUN_WORDS = 3
 # An expression is judged as if so many words without evidence belonged to it; a single word has to be all the likelier.
 NEUTRAL_WORDS = 2
-TRAINING_DOCS = 20_000
+TRAINING_DOCS = 10_000
 # One in so many sampled texts sets the cut.
 CUT_SHARE = 4
 THRESHOLD = 0.7
 START, END = "\x02", "\x03"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # Letters of the texts that are scored together.
-CHUNK_LETTERS = 2_000_000
+CHUNK_LETTERS = 1_000_000
 
 
 class Table:
@@ -259,10 +260,10 @@ def _columns(table: DataFrame) -> list[np.ndarray]:
 def train_models(texts: DataFrame) -> ClassModels:
     """Models without a cut from ``texts`` (text, toxic: 0 or 1)."""
     both = [F.sum(x).alias(x) for x in ("ordinary", "toxic")]
-    pairs = texts.select("text", "toxic").mapInArrow(_pairs, "before bigint, word string, ordinary bigint, toxic bigint")
+    pairs = texts.select("text", "toxic").mapInArrow(releasing(_pairs), "before bigint, word string, ordinary bigint, toxic bigint")
     pairs = store(pairs.groupBy("before", "word").agg(*both), "toxicity-pairs")
     words = store(pairs.groupBy("word").agg(*(F.count_if(F.col(x) > 0).alias(x) for x in ("ordinary", "toxic"))), "toxicity-words")
-    letters, *counts = _columns(words.mapInArrow(_letters, "letters bigint, ordinary bigint, toxic bigint").groupBy("letters").agg(*both))
+    letters, *counts = _columns(words.mapInArrow(releasing(_letters), "letters bigint, ordinary bigint, toxic bigint").groupBy("letters").agg(*both))
     if not len(letters):
         return ClassModels()
 
@@ -294,7 +295,7 @@ def _apply(docs: DataFrame, shared: Broadcast, column: str) -> DataFrame:
             values = np.concatenate([np.zeros(0), *(of_texts(x) for x in chunks(batch["text"]))])
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(values, pa.float64())], ["row", column])
 
-    return docs.select("row", "text").mapInArrow(of, StructType([docs.schema["row"]]).add(column, "double"))
+    return docs.select("row", "text").mapInArrow(releasing(of), StructType([docs.schema["row"]]).add(column, "double"))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ClassModels:
