@@ -15,29 +15,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgap.plans.reduction import SERVICE_PORT, SUMMARY_COLUMNS, SUMMARY_SCHEMA, forward_summary_rows
-from flowgap.session import output_dir, path_exists
+from flowgap.session import materialize, output_dir, path_exists
 from flowgap.sources import tables
 from flowgap.sources.catalog import capture_labels, distinct_captures
 
 MATCH_INPUT = ["capture_id", "stream", "timestamp_us", "sent", "seqnum", "acknum", "src_port", "dst_port"]
 
 
-def stored_summaries(spark: SparkSession, folder: str, partition: str = "lbw") -> DataFrame:
+def stored_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Summary rows of every run under ``folder``; none if it does not exist or holds no file."""
-    columns = SUMMARY_SCHEMA if partition == "lbw" else f"{SUMMARY_SCHEMA}, {partition} string"
     if not path_exists(spark, folder):
         return spark.createDataFrame([], SUMMARY_SCHEMA).select(*SUMMARY_COLUMNS)
-    rows = spark.read.schema(f"{columns}, batch string").option("header", True).csv(folder)
+    rows = spark.read.schema(f"{SUMMARY_SCHEMA}, batch string").option("header", True).csv(folder)
     return rows.select(*SUMMARY_COLUMNS)
 
 
-def write_new_summaries(summaries: DataFrame, folder: str, partition: str = "lbw") -> None:
+def write_new_summaries(summaries: DataFrame, folder: str) -> None:
     """Add ``summaries`` to ``folder`` as CSV with header, each capture's rows in one file."""
     batch = f"{folder}/batch={uuid.uuid4().hex}"
     # Columns keep the order in which they are read back; the partition column is not in the files.
     order = [x.split()[0] for x in SUMMARY_SCHEMA.split(", ")]
-    rows = summaries.select(*order, *(x for x in [partition] if x not in order))
-    rows.repartition(partition, "capture_id").write.partitionBy(partition).option("header", True).csv(batch)
+    rows = summaries.select(*order)
+    rows.repartition("lbw", "capture_id").write.partitionBy("lbw").option("header", True).csv(batch)
 
 
 def finished_captures(spark: SparkSession, state: str) -> DataFrame:
@@ -83,20 +82,53 @@ def summarize_capture(spark: SparkSession, data_dir: str, path: str | None = Non
                       port: int = SERVICE_PORT) -> DataFrame:
     """Forward summaries of the captures listed under ``path``, or of every listed capture.
 
-    Rows are stored under ``summary_name=<name>``, the summary file name of
-    :func:`flowgap.sources.catalog.capture_labels` (``<lbw>/<stem>_<experiment>_aggs.csv``,
-    its slash escaped). Captures that share a name share the folder and
-    keep their own rows; those without a name share one folder too. A capture whose
-    rows are stored is skipped. Returns the stored rows of the selected captures.
+    Each capture's rows are in the CSV file ``<out_dir>/<lbw>/<stem>_<experiment>_aggs.csv``, named by
+    :func:`flowgap.sources.catalog.capture_labels`; captures that share a name share the file and keep
+    their own rows, and one without a name has the file ``unnamed/<capture_id>_aggs.csv``. A capture
+    whose rows are in a file is skipped. Files are written aside and get their name once they are
+    complete, so a stopped run leaves either the old file or the new one. Returns the stored rows of the selected captures.
     """
     out = out_dir or output_dir(spark, "summarize_capture", data_dir)
     listed = distinct_captures(tables.capture_files(spark, data_dir))
     if path is not None:
         listed = listed.filter(F.col("path") == F.lit(path))
-    todo = listed.join(stored_summaries(spark, out, "summary_name").select("capture_id").distinct(), "capture_id", "left_anti")
+    stored = _named_summaries(spark, out)
+    todo = listed.join(stored.select("capture_id").distinct(), "capture_id", "left_anti")
     packets = tables.packets(spark, data_dir, MATCH_INPUT).join(todo.select("capture_id"), "capture_id", "left_semi")
-    names = capture_labels(listed).select("capture_id", "summary_name")
-    rows = forward_summary_rows(packets, listed, port).join(names, "capture_id", "left")
-    write_new_summaries(rows, out, "summary_name")
-    return stored_summaries(spark, out, "summary_name").join(listed.select("capture_id"), "capture_id", "left_semi").select(
-        *SUMMARY_COLUMNS)
+    names = capture_labels(listed).select(
+        "capture_id", F.coalesce("summary_name", F.format_string("unnamed/%d_aggs.csv", "capture_id")).alias("summary_name"))
+    new = materialize(forward_summary_rows(packets, listed, port).join(names, "capture_id").select(*stored.columns))
+    # A file that gets more rows keeps those it has.
+    kept = stored.join(new.select("summary_name").distinct(), "summary_name", "left_semi").select(*stored.columns)
+    _publish(new.unionByName(kept), out)
+    return _named_summaries(spark, out).join(listed.select("capture_id"), "capture_id", "left_semi").select(*SUMMARY_COLUMNS)
+
+
+def _named_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of all published summary files under ``folder``, each with the name of its file."""
+    schema = f"{SUMMARY_SCHEMA}, summary_name string"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("header", True).option("recursiveFileLookup", True).csv(folder)
+
+
+def _publish(summaries: DataFrame, folder: str) -> None:
+    """Write ``summaries`` as one CSV file per ``summary_name``, replacing files of that name in one step each.
+
+    Only the list of files reaches Spark's driver, which renames them as it does when it commits any other output.
+    """
+    spark = summaries.sparkSession
+    aside = f"{folder}/_aside-{uuid.uuid4().hex}"  # readers skip names that start with an underscore
+    named = summaries.withColumn("file", F.sha1("summary_name"))
+    named.repartition("file").write.partitionBy("file").option("header", True).csv(aside)
+    fs, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    source = fs.Path(aside).getFileSystem(conf)
+    files = fs.FileContext.getFileContext(source.getUri(), conf)
+    options = spark.sparkContext._gateway.new_array(getattr(fs, "Options$Rename"), 1)
+    options[0] = getattr(fs, "Options$Rename").OVERWRITE
+    for row in named.select("file", "summary_name").distinct().toLocalIterator():
+        (written,) = source.globStatus(fs.Path(f"{aside}/file={row.file}/part-*"))
+        target = fs.Path(folder, row.summary_name)
+        source.mkdirs(target.getParent())
+        files.rename(written.getPath(), target, options)
+    source.delete(fs.Path(aside), True)

@@ -46,9 +46,11 @@ def read_summary_tree(spark: SparkSession, root: str) -> DataFrame:
         .select(F.regexp_replace("value", "\r$", "").alias("line"), F.col("_metadata.file_path").alias("file"))
         .filter(F.length("line") > 0)
     )
-    is_header = F.regexp_replace("line", r'^\uFEFF?"?', "").startswith("filename")
-    headers = lines.filter(is_header).groupBy("file").agg(F.first(_fields(F.col("line"))).alias("names"))
-    data = lines.filter(~is_header).withColumn("vals", _fields(F.col("line")))
+    # A header holds nothing but known column names; a label may well start like one.
+    lines = lines.withColumn("vals", _fields(F.regexp_replace("line", "^\uFEFF", "")))
+    is_header = (F.col("vals")[0] == "filename") & F.forall("vals", lambda x: x.isin(*HEADER_TO_COLUMN))
+    headers = lines.filter(is_header).groupBy("file").agg(F.first("vals").alias("names"))
+    data = lines.filter(~is_header)
     joined = data.join(headers, "file")
     prefix = re.sub(SCHEME, "", root).strip("/") + "/"
     rel = F.regexp_replace(F.regexp_replace("file", SCHEME, ""), "^/*", "")

@@ -94,10 +94,33 @@ def test_summarize_capture_keeps_captures_apart(spark, sf0001):
         incremental.summarize_capture(spark, folder, out_dir=out)
         for _ in range(2):
             assert rows_of(incremental.summarize_capture(spark, folder, path=path, out_dir=out)) == want
-        files = glob.glob(f"{out}/batch=*/summary_name=*/*.csv")
+        files = [x for x in glob.glob(f"{out}/**", recursive=True) if os.path.isfile(x)]
+        names = {os.path.relpath(x, out) for x in files}
+        assert names == ({"8000/dumpfile1_8000_3_200_500_aggs.csv"} if "run1" in captures[0][1] else {f"unnamed/{a}_aggs.csv"})
         assert sum(len(open(f).readlines()) - 1 for f in files) == summaries.filter(f"capture_id in ({', '.join(str(c) for c, _ in captures)})").count()
 
 
+def test_summary_files_gain_captures_and_survive_a_stop(spark, sf0001):
+    summaries = reduction.forward_summary_rows(reduction._packets(spark, sf0001), tables.capture_files(spark, sf0001))
+    a, b = sorted(r.capture_id for r in summaries.select("capture_id").distinct().collect())[:2]
+    out = tempfile.mkdtemp(prefix="summaries-")
+    path = "run1/8000,3,200,500/dumpfile1.npz"
+    incremental.summarize_capture(spark, copy_of_tables(sf0001, [(a, f"/x/{path}")], spark), out_dir=out)
+    (file,) = glob.glob(f"{out}/*/*.csv")
+    before = open(file).read()
+    # A stopped run leaves its unfinished files aside, where no reader looks.
+    os.makedirs(f"{out}/_aside-stopped/file=1")
+    with open(f"{out}/_aside-stopped/file=1/part-0.csv", "w") as f:
+        f.write(before)
+    both = copy_of_tables(sf0001, [(a, f"/x/{path}"), (b, f"/y/{path}")], spark)
+    got = incremental.summarize_capture(spark, both, out_dir=out)
+    assert {r.capture_id for r in got.collect()} == {a, b} and glob.glob(f"{out}/*/*.csv") == [file]
+    assert set(before.splitlines()) < set(open(file).read().splitlines())
+    stamp = os.stat(file).st_mtime_ns
+    incremental.summarize_capture(spark, both, out_dir=out)
+    assert os.stat(file).st_mtime_ns == stamp
+
+
 def test_jobs_without_rows_return_none(spark, sf0001):
     for links in ([], [1]):
         assert reduction.backward_summary(spark, sf0001, links=links, out_dir=tempfile.mkdtemp()).count() == 0
@@ -122,3 +145,12 @@ def test_quoted_commas_stay_in_their_field(spark):
         f.write('filename,LBW,stream,l_mode\r\n"8000,3,200,500",8000,4,1460.0\r\n')
     got = read_summary_tree(spark, folder).first()
     assert (got.filename, got.lbw, got.stream, got.l_mode) == ("8000,3,200,500", 8000, 4, 1460.0)
+
+
+def test_labels_that_look_like_a_header_are_data(spark):
+    from flowgap.sources.summaries import read_summary_tree
+
+    folder = tempfile.mkdtemp(prefix="summaries-")
+    with open(f"{folder}/aggs.csv", "w") as f:
+        f.write("\ufefffilename,LBW,stream\nfilename_8000,8000,4\nfilename,8000,5\n")
+    assert sorted((r.filename, r.stream) for r in read_summary_tree(spark, folder).collect()) == [("filename", 5), ("filename_8000", 4)]
