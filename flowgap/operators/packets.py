@@ -55,9 +55,17 @@ def select_packets(
 
 
 def ordered_preview(packets: DataFrame, n: int = 20) -> DataFrame:
-    """First ``n`` packets in connection and time order, for inspection.
+    """First ``n`` distinct packets in connection and time order, for inspection.
 
-    ``orderBy(...).limit(n)`` plans as a top-k (TakeOrderedAndProject):
-    each task keeps only its best ``n`` rows, so nothing large is sorted.
+    Rows may be stored more than once. Each task keeps only its first few rows
+    (a top-k), and copies are removed among those that are left, so the packet
+    table is neither sorted nor shuffled. Where copies leave too few rows, more are taken.
     """
-    return packets.orderBy("capture_id", "stream", "timestamp_us", "frame_no").limit(n)
+    order = ["capture_id", "stream", "timestamp_us", "frame_no"]
+    taken = 2 * n
+    while True:
+        first = packets.orderBy(*order).limit(taken)
+        rows, different = first.agg(F.count("*"), F.count_distinct(F.struct(*packets.columns))).first()
+        if different >= n or rows < taken:
+            return first.distinct().orderBy(*order).limit(n)
+        taken *= 4

@@ -64,7 +64,7 @@ def select_packets(spark: SparkSession, data_dir: str, stream: int | None = None
 def ordered_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` distinct packets in connection and time order."""
     cols = ["capture_id", "stream", "timestamp_us", "frame_no", "sent", "seqnum", "acknum"]
-    return P.ordered_preview(distinct(spark, data_dir, cols), n)
+    return P.ordered_preview(tables.packets(spark, data_dir, cols), n)
 
 
 def connection_key(spark: SparkSession, data_dir: str) -> DataFrame:
