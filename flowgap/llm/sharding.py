@@ -37,8 +37,13 @@ def curve_positions(dims: int, bits: int) -> list[int]:
     corner ``start`` and running along the axis ``along``; both turn from half to half.
     """
     mask = (1 << dims) - 1
-    turn = lambda x, by: ((x >> by % dims) | (x << (dims - by % dims))) & mask
-    trailing_ones = lambda x: ((x + 1) & ~x).bit_length() - 1
+
+    def turn(x: int, by: int) -> int:
+        return ((x >> by % dims) | (x << (dims - by % dims))) & mask
+
+    def trailing_ones(x: int) -> int:
+        return ((x + 1) & ~x).bit_length() - 1
+
     found = []
     for cell in product(range(1 << bits), repeat=dims):
         start = along = position = 0
