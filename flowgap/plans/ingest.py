@@ -16,6 +16,7 @@ from flowgap.session import materialize, output_dir, path_exists
 from flowgap.sources import pcap, tables
 from flowgap.sources.catalog import experiment_params
 from flowgap.sources.interfaces import local_address
+from flowgap.sources.pcap_pieces import split_large_captures
 
 PACKET_OUTPUT = tables.PACKET_COLUMNS
 
@@ -109,7 +110,7 @@ def decode_large_captures(spark: SparkSession, data_dir: str, out_dir: str | Non
     names the captures that lack one or cannot be parsed.
     """
     out = out_dir or output_dir(spark, "decode_large_captures", data_dir)
-    records = materialize(pcap.split_piece_records(tables.capture_pieces(spark, data_dir)))
+    records = materialize(split_large_captures(tables.capture_pieces(spark, data_dir)))
     return _store_decoded(records, tables.interface_listings(spark, data_dir), out)
 
 
