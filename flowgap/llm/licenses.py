@@ -5,8 +5,13 @@ are looked up there; hits near one diagonal are a candidate place, at which temp
 and text are aligned word by word inside a narrow band. Inserted, left-out and replaced words
 therefore only lower the coverage. A place is reported for the template that covers most words there.
 
+Versions and variants of a license often differ in one word. Such words are marked in the templates and must be in
+the text, right after one of the two words before them in the template; else nothing is reported.
+
 Words are runs between white space, lower-cased and without leading and trailing punctuation.
 The templates are a file of ``name: text`` lines; their number bounds the index, which goes to every worker.
+A word in square brackets must match. A name with ``<1.0|2.0>`` stands for one template for each of these versions,
+which takes the place of ``<>`` in the text and must match too.
 
 Rows and edge cases: a null or empty text has no notices; a text with several gives several rows.
 Repeated rows are scanned each. Empty tables give an empty result. Other columns of the input are not used.
@@ -29,6 +34,8 @@ TEMPLATE_FILE = Path(__file__).parent / "license_texts" / "notices.txt"
 GRAM_WORDS = 3
 WINNOW = 2
 BAND = 8
+# What a word that must match adds to a score: more than all words of a template.
+REQUIRED = 1 << 20
 MIN_COVERAGE = 0.8
 REMEMBERED_WORDS = 200_000
 MATCH_SCHEMA = "doc_id bigint, license string, coverage double, start bigint, length bigint, notice string"
@@ -60,6 +67,8 @@ class TemplateIndex:
             np.array([known.setdefault(EDGES.sub("", x), len(known) + 1) for x in text.lower().split()])
             for _, text in templates
         ]
+        self.required = [np.array([x.startswith("[") for x in text.split()]) for _, text in templates]
+        self.telling = [set(words[must].tolist()) for words, must in zip(self.texts, self.required)]
         self.base = len(known) + 1
         self.index: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for number, words in enumerate(self.texts):
@@ -86,21 +95,25 @@ class TemplateIndex:
             for number, own in self.index[int(grams[at])]:
                 places[number][int(at) - own].append(int(at))
         found = []
+        present = set(words.tolist()) if places else set()
         for number, diagonals in places.items():
+            if not self.telling[number] <= present:
+                continue
             # Words of notices found are taken out, and the rest of the band is searched again for others close by.
             rest, last = words.copy(), None
             for diagonal, hits in sorted(diagonals.items()):
                 while rest[hits].any() and (last is None or diagonal > last + BAND):  # nearer ones lie within the same band
-                    matched, start, end = align(self.texts[number], rest, diagonal)
-                    if matched >= MIN_COVERAGE * len(self.texts[number]):
+                    score, start, end = align(self.texts[number], self.required[number], rest, diagonal)
+                    telling, matched = divmod(score, REQUIRED)
+                    if telling == self.required[number].sum() and matched >= MIN_COVERAGE * len(self.texts[number]):
                         found.append((matched, start, end, number))
                         rest[start:end] = 0
                         last = None
                     else:
                         last = diagonal
-        # The template that covers most words comes first; what overlaps with it is left out.
+        # The template that covers most words comes first, in the shortest place; what overlaps with it is left out.
         taken: list[tuple[int, int, int, int]] = []
-        for matched, start, end, number in sorted(found, key=lambda x: (-x[0], x[3], x[1])):
+        for matched, start, end, number in sorted(found, key=lambda x: (-x[0], x[2] - x[1], x[3], x[1])):
             if all(end <= x[1] or start >= x[2] for x in taken):
                 taken.append((matched, start, end, number))
         if not taken:
@@ -112,29 +125,39 @@ class TemplateIndex:
         ]
 
 
-def align(template: np.ndarray, words: np.ndarray, diagonal: int) -> tuple[int, int, int]:
+def align(template: np.ndarray, required: np.ndarray, words: np.ndarray, diagonal: int) -> tuple[int, int, int]:
     """Most template words matched in order, and the first and last (exclusive) word of the text that they cover.
 
     Word i of the template is only compared with the words at most ``BAND`` from ``diagonal`` + i.
+    Each matched word that is required adds ``REQUIRED`` to the count.
     """
     # best[k]: most matched words, their first word and minus their end, up to word k - 1 of the region.
     offset = diagonal - BAND
     best: list[tuple[int, int, int]] = [(0, 0, 0)] * (len(template) + 2 * BAND + 2)
     for i, word in enumerate(template):
         corner = best[i]
+        before = template[max(i - 2, 0) : i] if required[i] else None
+        worth = 1 + REQUIRED if required[i] else 1
         for k in range(i + 1, i + 2 * BAND + 2):
             at, above = offset + k - 1, best[k]
             found = max(above, best[k - 1])
-            if 0 <= at < len(words) and words[at] == word:
+            if 0 <= at < len(words) and words[at] == word and (before is None or at and words[at - 1] in before):
                 count, start, _ = corner
-                found = max(found, (count + 1, start if count else at, -at - 1))
+                found = max(found, (count + worth, start if count else at, -at - 1))
             best[k], corner = found, above
     matched, start, end = max(best)
     return matched, start, -end
 
 
 def read_templates(path: str | Path = TEMPLATE_FILE) -> list[tuple[str, str]]:
-    return [tuple(x.split(": ", 1)) for x in Path(path).read_text().splitlines() if x]
+    templates = []
+    for line in Path(path).read_text().splitlines():
+        name, text = line.split(": ", 1)
+        versions = re.search(r"<(.+)>", name)
+        for version in versions[1].split("|") if versions else [""]:
+            words = [f"[{x.replace('<>', version)}]" if "<>" in x else x for x in text.split()]
+            templates.append((re.sub("<.+>", version, name), " ".join(words)))
+    return templates
 
 
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:
