@@ -23,6 +23,8 @@ MAX_BINS = 50
 GRID_POINTS = 100
 # The density grid extends this many kernel widths beyond the data.
 GRID_CUT = 3
+# Kernel widths beyond which exp(-d^2 / 2) is zero in double precision.
+KERNEL_REACH = 39
 
 
 def backward_gap_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +121,9 @@ def density(gaps: DataFrame, points: int = GRID_POINTS) -> DataFrame:
 
     The kernel width is ``s * n^(-1/5)`` with the sample standard deviation
     ``s``; the grid runs from ``min - 3h`` to ``max + 3h``. Each distinct
-    value contributes ``count * kernel`` at every grid point, so the work is
-    grid size times distinct values, spread over all tasks.
+    value contributes ``count * kernel`` at the grid points where its kernel is
+    not zero in double precision, which in series with a long tail are few. The
+    smallest value of a series visits the whole grid, so every point has a row.
     """
     series = _long_series(gaps)
     counts = series.groupBy(*CONNECTION, "metric", "v").agg(F.count(F.lit(1)).alias("c"))
@@ -130,8 +133,13 @@ def density(gaps: DataFrame, points: int = GRID_POINTS) -> DataFrame:
     stats = stats.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), -0.2)).withColumn(
         "start", F.col("lo") - GRID_CUT * F.col("h")
     ).withColumn("step", (F.col("hi") - F.col("lo") + 2 * GRID_CUT * F.col("h")) / (points - 1))
-    grid = counts.join(stats, [*CONNECTION, "metric"]).withColumn(
-        "point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))
+    placed = counts.join(stats, [*CONNECTION, "metric"]).withColumn("_at", (F.col("v") - F.col("start")) / F.col("step")
+                                                                    ).withColumn("_reach", KERNEL_REACH * F.col("h") / F.col("step"))
+    everywhere = F.col("v") == F.col("lo")
+    first = F.when(everywhere, 0).otherwise(F.greatest(F.lit(0), F.ceil(F.col("_at") - F.col("_reach"))))
+    last = F.when(everywhere, points - 1).otherwise(F.least(F.lit(points - 1), F.floor(F.col("_at") + F.col("_reach"))))
+    grid = placed.select("*", first.alias("_first"), last.alias("_last")).filter("_first <= _last").withColumn(
+        "point", F.explode(F.sequence("_first", "_last"))
     ).withColumn("x", F.col("start") + F.col("point") * F.col("step"))
     kernel = F.col("c") * F.exp(-F.pow(F.col("x") - F.col("v"), 2) / (2 * F.col("h") * F.col("h")))
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
