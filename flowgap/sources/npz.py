@@ -1,14 +1,20 @@
 """NumPy packet archives (``.npz`` with a structured array member ``packets``).
 
-Archives are read as whole files by ``binaryFile`` (one task per file) and
-decoded with NumPy inside ``mapInPandas``; everything after that is built-in
-Spark. The capture id is the archive's file stem.
+Archives are read as whole files by ``binaryFile`` (one task per file). The
+array is unpacked as a stream, a bounded number of elements at a time, so a task
+holds the packed file but never the whole array. The capture id is the
+archive's file stem.
 """
 
 from __future__ import annotations
 
+import io
 import sys
+import zipfile
+from pathlib import PurePosixPath
 
+import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,43 +24,41 @@ from flowgap.sources.tables import PACKETS_SCHEMA
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _decode_archives(batches):
-    """Rows of each archive's ``packets`` array; self-contained for shipping to Python workers."""
-    import io
-    import os
+FIELDS = {"timestamp_us": "timestamp", "stream": "stream", "sent": "sent", "seqnum": "seqnum", "ack": "ack", "acknum": "acknum"}
+# Array elements unpacked at a time.
+ELEMENTS_PER_FRAME = 1 << 16
+
+
+def _elements(content: bytes):
+    """The ``packets`` array of one archive in runs of bounded length, each with the number of its first element."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open("packets.npy") as member:
+        version = np.lib.format.read_magic(member)
+        read_header = np.lib.format.read_array_header_1_0 if version == (1, 0) else np.lib.format.read_array_header_2_0
+        (length,), _, dtype = read_header(member)
+        for first in range(0, length, ELEMENTS_PER_FRAME):
+            count = min(ELEMENTS_PER_FRAME, length - first)
+            yield first, np.frombuffer(member.read(count * dtype.itemsize), dtype, count)
 
-    import numpy as np
-    import pandas as pd
 
-    def text(col):
-        out = [v.decode("ascii", "replace").rstrip("\x00") if isinstance(v, bytes) else str(v) for v in col]
-        return [v if v else None for v in out]
+def _addresses(column: np.ndarray) -> list[str | None]:
+    texts = (x.decode("ascii", "replace") if isinstance(x, bytes) else str(x) for x in column.tolist())
+    return [x.rstrip("\x00") or None for x in texts]
 
+
+def _decode_archives(batches):
+    """Packet rows of batches of (path, content) rows."""
     for batch in batches:
-        frames = []
         for path, content in zip(batch["path"], batch["content"]):
-            stem = os.path.splitext(os.path.basename(path))[0]
-            with np.load(io.BytesIO(bytes(content)), allow_pickle=False) as archive:
-                arr = archive["packets"]
-            k = len(arr)
-            src, dst = text(arr["src"]), text(arr["dst"])
-            src_port = pd.array(arr["src_port"].astype(np.int64), dtype="Int32")
-            dst_port = pd.array(arr["dst_port"].astype(np.int64), dtype="Int32")
-            src_port[np.array([s is None for s in src], dtype=bool)] = pd.NA
-            dst_port[np.array([d is None for d in dst], dtype=bool)] = pd.NA
-            frames.append(pd.DataFrame({
-                "capture_id": np.full(k, int(stem), dtype=np.int64),
-                "frame_no": np.arange(k, dtype=np.int64),
-                "timestamp_us": arr["timestamp"].astype(np.int64),
-                "stream": arr["stream"].astype(np.int64),
-                "sent": arr["sent"].astype(bool),
-                "seqnum": arr["seqnum"].astype(np.int64),
-                "ack": arr["ack"].astype(bool),
-                "acknum": arr["acknum"].astype(np.int64),
-                "src": src, "dst": dst, "src_port": src_port, "dst_port": dst_port,
-            }))
-        if frames:
-            yield pd.concat(frames, ignore_index=True)
+            capture_id = int(PurePosixPath(path).stem)
+            for first, packets in _elements(bytes(content)):
+                rows = {"capture_id": capture_id, "frame_no": np.arange(first, first + len(packets))}
+                rows |= {name: packets[field] for name, field in FIELDS.items()}
+                for end in ("src", "dst"):
+                    rows[end] = _addresses(packets[end])
+                    ports = pd.array(packets[f"{end}_port"].astype(np.int64), dtype="Int32")
+                    ports[[x is None for x in rows[end]]] = pd.NA
+                    rows[f"{end}_port"] = ports
+                yield pd.DataFrame(rows)
 
 
 def read_npz(spark: SparkSession, folder: str) -> DataFrame:
