@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowgap.operators.packets import remote_port
-from flowgap.operators.scans import extreme_beyond
+from flowgap.operators.scans import extreme_beyond, part_of
 
 KEYS = ["capture_id", "stream", "dir"]
 MATCH_KEY = ["capture_id", "stream", "timestamp_us", "seqnum", "sent"]
@@ -26,6 +26,18 @@ def _segments(packets: DataFrame, port: int | None) -> DataFrame:
     return seg.select(*MATCH_KEY).distinct()
 
 
+def _positions(segments: DataFrame) -> DataFrame:
+    """Where the scans start: the segments' numbers, dealt over parts by time as many segments may share one."""
+    return segments.select("capture_id", "stream", F.col("sent").alias("dir"), F.col("seqnum").alias("pos"),
+                           part_of("timestamp_us").alias("part"))
+
+
+def _join_back(segments: DataFrame, found: DataFrame) -> DataFrame:
+    """Join what a scan found for :func:`_positions` to the segments."""
+    return segments.withColumn("part", part_of("timestamp_us")).join(
+        found.withColumnsRenamed({"dir": "sent", "pos": "seqnum"}), ["capture_id", "stream", "sent", "seqnum", "part"])
+
+
 def match_acks(packets: DataFrame, port: int | None = None) -> DataFrame:
     """For each segment, the earliest time the other side acknowledged beyond its sequence number.
 
@@ -43,15 +55,8 @@ def match_acks(packets: DataFrame, port: int | None = None) -> DataFrame:
         F.col("timestamp_us").alias("value"),
     )
     segments = _segments(packets, port)
-    queries = segments.select("capture_id", "stream", F.col("sent").alias("dir"), F.col("seqnum").alias("pos"))
-    first_ack = extreme_beyond(values, queries, KEYS, above=True, largest=False)
-    return (
-        segments.join(
-            first_ack.withColumnRenamed("dir", "sent").withColumnRenamed("pos", "seqnum"),
-            ["capture_id", "stream", "sent", "seqnum"],
-        )
-        .select(*MATCH_KEY, F.col("result").alias("ack_ts_us"))
-    )
+    first_ack = extreme_beyond(values, _positions(segments), KEYS, above=True, largest=False)
+    return _join_back(segments, first_ack).select(*MATCH_KEY, F.col("result").alias("ack_ts_us"))
 
 
 def ack_envelope(packets: DataFrame) -> DataFrame:
@@ -61,19 +66,15 @@ def ack_envelope(packets: DataFrame) -> DataFrame:
     ``match_acks`` key with ``min_acknum`` and ``last_ack_ts_us``.
     """
     segments = _segments(packets, None)
-    queries = segments.select("capture_id", "stream", F.col("sent").alias("dir"), F.col("seqnum").alias("pos"))
+    queries = _positions(segments)
     acks = packets.select("capture_id", "stream", (~F.col("sent")).alias("dir"), F.col("acknum").alias("pos"),
                           "timestamp_us")
     smallest = extreme_beyond(acks.withColumn("value", F.col("pos")).drop("timestamp_us"), queries, KEYS,
                               above=True, largest=False).withColumnRenamed("result", "min_acknum")
     latest = extreme_beyond(acks.withColumnRenamed("timestamp_us", "value"), queries, KEYS,
                             above=True, largest=True).withColumnRenamed("result", "last_ack_ts_us")
-    env = smallest.join(latest, [*KEYS, "pos"])
-    return (
-        segments.join(env.withColumnRenamed("dir", "sent").withColumnRenamed("pos", "seqnum"),
-                      ["capture_id", "stream", "sent", "seqnum"])
-        .select(*MATCH_KEY, "min_acknum", "last_ack_ts_us")
-    )
+    env = smallest.join(latest, [*KEYS, "pos", "part"])
+    return _join_back(segments, env).select(*MATCH_KEY, "min_acknum", "last_ack_ts_us")
 
 
 def last_ack(packets: DataFrame) -> DataFrame:

@@ -27,6 +27,8 @@ SEQ_BUCKET_BITS = 16
 TIME_BUCKET_BITS = 20
 # Frame ranges of 2^16 frames: frame numbers are unique within a capture.
 FRAME_BUCKET_BITS = 16
+# Parts over which the rows of one position are dealt; each is one bit of a long.
+PARTS = 62
 
 
 def extreme_beyond(
@@ -47,6 +49,8 @@ def extreme_beyond(
     ``value`` may be a struct (compared field by field). Positions without
     any such value are dropped. Returns ``keys + [pos, result]``, one row per
     distinct query position. Positions must be bounded (32-bit TCP numbers).
+    If ``queries`` has a column ``part`` (from :func:`part_of`), the result has
+    one row per distinct position and part, to be joined on both.
 
     Equal positions are collapsed by a partial aggregation before any
     shuffle, so a position repeated by a large share of rows costs one row.
@@ -59,12 +63,10 @@ def extreme_beyond(
     pick = F.greatest if largest else F.least
     order = F.desc if above else F.asc
     held = values.groupBy(*keys, "pos").agg(agg("value").alias("_v"))
-    asked = queries.select(*keys, "pos").distinct().withColumn("_q", F.lit(True))
-    points = (
-        held.join(asked, [*keys, "pos"], "full")
-        .withColumn("_q", F.coalesce(F.col("_q"), F.lit(False)))
-        .withColumn("_b", F.shiftright("pos", bucket_bits))
-    )
+    parted = "part" in queries.columns
+    # Parts are single bits, so one number per position tells all parts that ask for it.
+    asked = queries.groupBy(*keys, "pos").agg(F.bit_or("part" if parted else F.lit(1)).alias("_q"))
+    points = held.join(asked, [*keys, "pos"], "full").withColumn("_b", F.shiftright("pos", bucket_bits))
     before = (Window.unboundedPreceding, -1)
     per_bucket = points.groupBy(*keys, "_b").agg(agg("_v").alias("_bv"))
     carry = per_bucket.select(
@@ -73,13 +75,29 @@ def extreme_beyond(
         agg("_bv").over(Window.partitionBy(*keys).orderBy(order("_b")).rowsBetween(*before)).alias("_carry"),
     )
     inner = agg("_v").over(Window.partitionBy(*keys, "_b").orderBy(order("pos")).rowsBetween(*before))
-    return (
+    found = (
         points.withColumn("_in", inner)
-        .filter(F.col("_q"))
+        .filter(F.col("_q").isNotNull())
         .join(carry, [*keys, "_b"], "left")
-        .select(*keys, "pos", pick("_in", "_carry").alias("result"))
+        .select(*keys, "pos", pick("_in", "_carry").alias("result"), "_q")
         .filter(F.col("result").isNotNull())
     )
+    if not parted:
+        return found.drop("_q")
+    bits = F.array(*[F.lit(1 << i) for i in range(PARTS)]).cast("array<bigint>")
+    asking = F.when(F.bit_count("_q") == 1, F.array("_q")).otherwise(
+        F.filter(bits, lambda bit: bit.bitwiseAND(F.col("_q")) != 0))
+    return found.select(*keys, "pos", "result", F.explode(asking).alias("part"))
+
+
+def part_of(column: str) -> Column:
+    """One of ``PARTS`` single bits by the hash of ``column``.
+
+    Rows that share a position are dealt over these parts, so that a position
+    which fills half a connection is not joined by one task.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(PARTS)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
 
 # Coarsening of the bucket index at each further level of the neighbour scan:

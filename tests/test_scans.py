@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 
-from flowgap.operators.scans import extreme_beyond, neighbour, running_index
+from flowgap.operators.matching import match_acks
+from flowgap.operators.scans import PARTS, extreme_beyond, neighbour, part_of, running_index
 from pyspark.sql import functions as F
 
 
@@ -49,3 +50,19 @@ def test_running_index(spark):
     for k in range(3):
         for idx, o in enumerate(sorted(o for kk, o in rows if kk == k)):
             assert got[(k, o)] == idx
+
+
+def test_shared_position_is_dealt_over_parts(spark):
+    # One sequence number fills most of a connection, as on the side that only acknowledges.
+    rows = [(1, 0, t, False, 7, 50, 1024, 9) for t in range(2000)] + [(1, 0, 3000 + i, True, i, 5 + i, 9, 1024) for i in range(30)]
+    packets = spark.createDataFrame(rows, "capture_id bigint, stream bigint, timestamp_us bigint, sent boolean, "
+                                          "seqnum bigint, acknum bigint, src_port int, dst_port int")
+    got = {(r.timestamp_us, r.seqnum, r.sent): r.ack_ts_us for r in match_acks(packets).collect()}
+    want = {}
+    for _, _, t, sent, seq, *_ in rows:
+        covering = [r[2] for r in rows if r[3] != sent and r[5] > seq]
+        if covering:
+            want[t, seq, sent] = min(covering)
+    assert got == want and len(got) == 2030
+    sizes = [r["count"] for r in packets.filter("seqnum = 7").groupBy(part_of("timestamp_us")).count().collect()]
+    assert len(sizes) == PARTS and max(sizes) < 80
