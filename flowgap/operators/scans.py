@@ -84,10 +84,7 @@ def extreme_beyond(
     )
     if not parted:
         return found.drop("_q")
-    bits = F.array(*[F.lit(1 << i) for i in range(PARTS)]).cast("array<bigint>")
-    asking = F.when(F.bit_count("_q") == 1, F.array("_q")).otherwise(
-        F.filter(bits, lambda bit: bit.bitwiseAND(F.col("_q")) != 0))
-    return found.select(*keys, "pos", "result", F.explode(asking).alias("part"))
+    return found.select(*keys, "pos", "result", F.explode(parts_in("_q")).alias("part"))
 
 
 def part_of(column: str) -> Column:
@@ -100,6 +97,13 @@ def part_of(column: str) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
 
+def parts_in(bits: str) -> Column:
+    """The parts whose bits are set in column ``bits``, as an array."""
+    every = F.array(*[F.lit(1 << i) for i in range(PARTS)]).cast("array<bigint>")
+    return F.when(F.bit_count(bits) == 1, F.array(bits)).otherwise(
+        F.filter(every, lambda bit: bit.bitwiseAND(F.col(bits)) != 0))
+
+
 # Coarsening of the bucket index at each further level of the neighbour scan:
 # 2^12 first-level buckets per next-level bucket (about 71 minutes of time slices).
 COARSER_BITS = (12,)
