@@ -258,7 +258,7 @@ def build_packet_store(spark: SparkSession, data_dir: str, out_dir: str | None =
         "archive": tables.packets(spark, data_dir, PACKET_OUTPUT).dropDuplicates(["capture_id", "frame_no"]),
         "raw": decode_captures(spark, data_dir, f"{out}/raw"),
         "pieces": decode_large_captures(spark, data_dir, f"{out}/pieces"),
-        "csv": exported.join(ids, "file_path").drop("lbw", "file_path", "line_no"),
+        "csv": exported.join(F.broadcast(ids), "file_path").drop("lbw", "file_path", "line_no"),
     }
     paths = {"raw": tables.pcap_files(spark, data_dir), "pieces": tables.capture_pieces(spark, data_dir)}
     listed = experiment_params(captures).select("capture_id", F.col("lbw").alias("_listed"), F.lit(True).alias("_known"))
