@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowgap.operators.packets import remote_port
-from flowgap.operators.scans import extreme_beyond, part_of
+from flowgap.operators.scans import extreme_beyond, extremes_beyond, part_of
 
 KEYS = ["capture_id", "stream", "dir"]
 MATCH_KEY = ["capture_id", "stream", "timestamp_us", "seqnum", "sent"]
@@ -68,12 +68,8 @@ def ack_envelope(packets: DataFrame) -> DataFrame:
     segments = _segments(packets, None)
     queries = _positions(segments)
     acks = packets.select("capture_id", "stream", (~F.col("sent")).alias("dir"), F.col("acknum").alias("pos"),
-                          "timestamp_us")
-    smallest = extreme_beyond(acks.withColumn("value", F.col("pos")).drop("timestamp_us"), queries, KEYS,
-                              above=True, largest=False).withColumnRenamed("result", "min_acknum")
-    latest = extreme_beyond(acks.withColumnRenamed("timestamp_us", "value"), queries, KEYS,
-                            above=True, largest=True).withColumnRenamed("result", "last_ack_ts_us")
-    env = smallest.join(latest, [*KEYS, "pos", "part"])
+                          F.col("acknum").alias("min_acknum"), F.col("timestamp_us").alias("last_ack_ts_us"))
+    env = extremes_beyond(acks, queries, KEYS, {"min_acknum": False, "last_ack_ts_us": True}, above=True)
     return _join_back(segments, env).select(*MATCH_KEY, "min_acknum", "last_ack_ts_us")
 
 

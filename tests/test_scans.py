@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from flowgap.operators.matching import match_acks
-from flowgap.operators.scans import PARTS, extreme_beyond, neighbour, part_of, running_index
+from flowgap.operators.scans import PARTS, extreme_beyond, extremes_beyond, neighbour, part_of, running_index
 from pyspark.sql import functions as F
 
 
@@ -66,3 +66,11 @@ def test_shared_position_is_dealt_over_parts(spark):
     assert got == want and len(got) == 2030
     sizes = [r["count"] for r in packets.filter("seqnum = 7").groupBy(part_of("timestamp_us")).count().collect()]
     assert len(sizes) == PARTS and max(sizes) < 80
+
+
+def test_several_extremes_take_one_scan(spark):
+    values = spark.createDataFrame([(k, p, p, (p * 37) % 101) for k in (1, 2) for p in range(0, 90, 7)], "k int, pos bigint, low bigint, high bigint")
+    queries = spark.range(0, 95, 2).selectExpr("1 as k", "id as pos")
+    both = extremes_beyond(values, queries, ["k"], {"low": False, "high": True}, above=True, bucket_bits=4)
+    want = [(1, p, min(x for x in range(0, 90, 7) if x > p), max(x * 37 % 101 for x in range(0, 90, 7) if x > p)) for p in range(0, 84, 2)]
+    assert sorted(map(tuple, both.collect())) == want
