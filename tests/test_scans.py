@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from flowgap.operators.gaps import distinct_sequence_advance, sequence_advance
 from flowgap.operators.matching import match_acks
 from flowgap.operators.scans import PARTS, extreme_beyond, extremes_beyond, neighbour, part_of, running_index
 from pyspark.sql import functions as F
@@ -68,6 +69,17 @@ def test_shared_position_is_dealt_over_parts(spark):
     assert len(sizes) == PARTS and max(sizes) < 80
 
 
+def test_copies_are_removed_where_advances_are_taken(spark, tmp_path, capsys):
+    rows = [(1, i, i % 2, i % 3 == 0, i * i, 10 * i) for i in range(40)]
+    packets = spark.createDataFrame(rows, "capture_id bigint, frame_no bigint, stream bigint, sent boolean, seqnum bigint, timestamp_us bigint")
+    packets.union(packets.filter("frame_no % 5 < 2")).write.parquet(f"{tmp_path}/packets")
+    stored = spark.read.parquet(f"{tmp_path}/packets")
+    found = distinct_sequence_advance(stored, 3, ("timestamp_us",))
+    assert sorted(map(str, found.collect())) == sorted(map(str, sequence_advance(packets, 3, ("timestamp_us",)).collect()))
+    found.explain()
+    assert not [x for x in capsys.readouterr().out.splitlines() if "hashpartitioning(" in x and "frame_no" in x]
+
+
 def test_several_extremes_take_one_scan(spark):
     values = spark.createDataFrame([(k, p, p, (p * 37) % 101) for k in (1, 2) for p in range(0, 90, 7)], "k int, pos bigint, low bigint, high bigint")
     queries = spark.range(0, 95, 2).selectExpr("1 as k", "id as pos")
