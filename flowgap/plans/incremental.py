@@ -46,6 +46,15 @@ def finished_captures(spark: SparkSession, state: str) -> DataFrame:
     return spark.read.schema("capture_id bigint, batch string").parquet(f"{state}/finished").select("capture_id").distinct()
 
 
+def packets_of(spark: SparkSession, data_dir: str, captures: DataFrame) -> DataFrame:
+    """The stored packets of ``captures``, a stored list of ids.
+
+    The list is sent to all tasks, so that packets are filtered where they are read. It is stored because the
+    matching reads the packets several times, and Spark shares that work only if each reading has the same plan.
+    """
+    return tables.packets(spark, data_dir, MATCH_INPUT).join(F.broadcast(captures), "capture_id", "left_semi")
+
+
 def run_once(spark: SparkSession, data_dir: str, state: str, port: int = SERVICE_PORT,
              stop_before_record: bool = False) -> int:
     """One incremental run. Returns the number of captures it finished.
@@ -61,8 +70,8 @@ def run_once(spark: SparkSession, data_dir: str, state: str, port: int = SERVICE
     if count:
         # A stopped run may have written captures without recording them.
         written = stored_summaries(spark, f"{state}/summaries").select("capture_id").distinct()
-        new = todo.join(written, "capture_id", "left_anti")
-        packets = tables.packets(spark, data_dir, MATCH_INPUT).join(new, "capture_id", "left_semi")
+        new = materialize(todo.join(written, "capture_id", "left_anti"))
+        packets = packets_of(spark, data_dir, new)
         write_new_summaries(forward_summary_rows(packets, listed, port), f"{state}/summaries")
         if not stop_before_record:
             todo.write.parquet(f"{state}/finished/batch={uuid.uuid4().hex}")
@@ -93,8 +102,8 @@ def summarize_capture(spark: SparkSession, data_dir: str, path: str | None = Non
     if path is not None:
         listed = listed.filter(F.col("path") == F.lit(path))
     stored = _named_summaries(spark, out)
-    todo = listed.join(stored.select("capture_id").distinct(), "capture_id", "left_anti")
-    packets = tables.packets(spark, data_dir, MATCH_INPUT).join(todo.select("capture_id"), "capture_id", "left_semi")
+    todo = materialize(listed.join(stored.select("capture_id").distinct(), "capture_id", "left_anti").select("capture_id"))
+    packets = packets_of(spark, data_dir, todo)
     names = capture_labels(listed).select(
         "capture_id", F.coalesce("summary_name", F.format_string("unnamed/%d_aggs.csv", "capture_id")).alias("summary_name"))
     new = materialize(forward_summary_rows(packets, listed, port).join(names, "capture_id").select(*stored.columns))
