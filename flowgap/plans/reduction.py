@@ -10,7 +10,7 @@ from flowgap.operators.matching import match_acks as _match_acks
 from flowgap.operators.summary import gap_medians as _gap_medians
 from flowgap.operators.summary import gap_modes as _gap_modes
 from flowgap.operators.summary import summarize_gaps
-from flowgap.session import output_dir
+from flowgap.session import materialize, output_dir
 from flowgap.sources import tables
 from flowgap.sources.catalog import experiment_params
 
@@ -134,7 +134,9 @@ def backward_summary(spark: SparkSession, data_dir: str, links: list[int] | None
     chosen = params.filter(F.col("lbw").isNotNull())
     if links is not None:
         chosen = chosen.filter(F.col("lbw").isin(list(links)))
-    pk = _packets(spark, data_dir).join(chosen.select("capture_id"), "capture_id", "left_semi")
+    # One short row per capture: sent to all tasks, so that no packet is shuffled to meet it.
+    chosen = F.broadcast(materialize(chosen))
+    pk = _packets(spark, data_dir).join(chosen, "capture_id", "left_semi")
     gaps = backward_gap_rows(pk).join(chosen, "capture_id")
     gaps.write.mode("overwrite").partitionBy("lbw").parquet(f"{out}/gaps")
     stored = spark.read.schema(gaps.schema).parquet(f"{out}/gaps")
