@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowgap.functions.experiment import parent_dir
@@ -208,14 +208,17 @@ def export_packet_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     params = experiment_params(tables.capture_files(spark, data_dir)).select("capture_id", "lbw")
     if path_exists(spark, out):
         params = params.join(_exported_captures(spark, out), "capture_id", "left_anti")
-    pk = distinct_packets(tables.packets(spark, data_dir, ["capture_id", "frame_no", "timestamp_us", "stream", "sent",
-                                                           "seqnum", "ack", "acknum"]))
-    rows = pk.join(params, "capture_id")
+    pk = tables.packets(spark, data_dir, ["capture_id", "frame_no", "timestamp_us", "stream", "sent", "seqnum", "ack",
+                                          "acknum"])
+    # Copies lie side by side in the order of the file, so the shuffle and sort that write it serve to drop them too.
+    before = F.lag("frame_no").over(Window.partitionBy("capture_id").orderBy("frame_no"))
+    rows = pk.join(F.broadcast(params), "capture_id").repartition("capture_id").withColumn("_before", before).filter(
+        "_before is null or _before < frame_no")
 
     def text_bool(c: str):
         return F.when(F.col(c), F.lit("True")).otherwise(F.lit("False"))
 
-    rows.repartition("capture_id").sortWithinPartitions("capture_id", "frame_no").select(
+    rows.sortWithinPartitions("capture_id", "frame_no").select(
         "capture_id", F.col("timestamp_us").alias("timestamp"), "stream", text_bool("sent").alias("sent"), "seqnum",
         text_bool("ack").alias("ack"), "acknum", "lbw",
     ).write.partitionBy("capture_id").option("header", True).csv(f"{out}/batch={uuid.uuid4().hex}")
