@@ -42,9 +42,9 @@ def _covering(packets: DataFrame, port: int | None, tells: dict[str, Column], la
     found = extremes_among(rows, KEYS, largest, above=True).withColumnsRenamed({"dir": "sent", "pos": "seqnum"})
     place = ["capture_id", "stream", "sent", "seqnum", "part"]
     # Copies are dropped where the join needs the segments, so that these are shuffled and sorted once.
-    before = F.lag("timestamp_us").over(Window.partitionBy(*place).orderBy("timestamp_us"))
+    before = F.lag(F.struct("timestamp_us")).over(Window.partitionBy(*place).orderBy("timestamp_us"))
     once = segments.select(*MATCH_KEY, part.alias("part")).withColumn("_before", before).filter(
-        "_before is null or _before < timestamp_us")
+        ~F.col("_before").eqNullSafe(F.struct("timestamp_us")))
     return once.join(found, place).select(*MATCH_KEY, *tells)
 
 
