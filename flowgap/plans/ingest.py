@@ -211,9 +211,9 @@ def export_packet_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     pk = tables.packets(spark, data_dir, ["capture_id", "frame_no", "timestamp_us", "stream", "sent", "seqnum", "ack",
                                           "acknum"])
     # Copies lie side by side in the order of the file, so the shuffle and sort that write it serve to drop them too.
-    before = F.lag("frame_no").over(Window.partitionBy("capture_id").orderBy("frame_no"))
+    before = F.lag(F.struct("frame_no")).over(Window.partitionBy("capture_id").orderBy("frame_no"))
     rows = pk.join(F.broadcast(params), "capture_id").repartition("capture_id").withColumn("_before", before).filter(
-        "_before is null or _before < frame_no")
+        ~F.col("_before").eqNullSafe(F.struct("frame_no")))
 
     def text_bool(c: str):
         return F.when(F.col(c), F.lit("True")).otherwise(F.lit("False"))
