@@ -9,7 +9,9 @@ row is lost or repeated, and nothing has to be cleaned up.
 
 from __future__ import annotations
 
+import itertools
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,9 @@ from flowgap.sources import tables
 from flowgap.sources.catalog import capture_labels, distinct_captures
 
 MATCH_INPUT = ["capture_id", "stream", "timestamp_us", "sent", "seqnum", "acknum", "src_port", "dst_port"]
+# A rename mostly waits for the file system.
+RENAMES_AT_ONCE = 16
+RENAMES_IN_LINE = 4096
 
 
 def stored_summaries(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,15 +134,26 @@ def _publish(summaries: DataFrame, folder: str) -> None:
     spark = summaries.sparkSession
     aside = f"{folder}/_aside-{uuid.uuid4().hex}"  # readers skip names that start with an underscore
     named = summaries.withColumn("file", F.sha1("summary_name"))
-    named.repartition("file").write.partitionBy("file").option("header", True).csv(aside)
+    # Nobody reads the folder aside before it is whole, so tasks may put their files there themselves. The number
+    # of tasks is given, as Spark would leave these many small files to one of them.
+    named.repartition(spark.sparkContext.defaultParallelism, "file").write.partitionBy("file").option("header", True).option(
+        "mapreduce.fileoutputcommitter.algorithm.version", "2").csv(aside)
     fs, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
     source = fs.Path(aside).getFileSystem(conf)
     files = fs.FileContext.getFileContext(source.getUri(), conf)
     options = spark.sparkContext._gateway.new_array(getattr(fs, "Options$Rename"), 1)
     options[0] = getattr(fs, "Options$Rename").OVERWRITE
-    for row in named.select("file", "summary_name").distinct().toLocalIterator():
-        (written,) = source.globStatus(fs.Path(f"{aside}/file={row.file}/part-*"))
+
+    def publish(row) -> None:
+        (written,) = [x.getPath() for x in source.listStatus(fs.Path(f"{aside}/file={row.file}")) if x.getPath().getName().startswith("part-")]
         target = fs.Path(folder, row.summary_name)
         source.mkdirs(target.getParent())
-        files.rename(written.getPath(), target, options)
+        # Only a file that is there already needs the slower rename, which replaces it in one step.
+        if source.exists(target) or not source.rename(written, target):
+            files.rename(written, target, options)
+
+    rows = named.select("file", "summary_name").distinct().toLocalIterator()
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        while some := list(itertools.islice(rows, RENAMES_IN_LINE)):
+            list(pool.map(publish, some))
     source.delete(fs.Path(aside), True)

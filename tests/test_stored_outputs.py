@@ -154,3 +154,18 @@ def test_labels_that_look_like_a_header_are_data(spark):
     with open(f"{folder}/aggs.csv", "w") as f:
         f.write("\ufefffilename,LBW,stream\nfilename_8000,8000,4\nfilename,8000,5\n")
     assert sorted((r.filename, r.stream) for r in read_summary_tree(spark, folder).collect()) == [("filename", 5), ("filename_8000", 4)]
+
+
+def test_summary_files_are_written_by_many_tasks(spark, tmp_path):
+    schema = f"{incremental.SUMMARY_SCHEMA}, summary_name string"
+    files = spark.createDataFrame([(i, 0, "e", *[1.0] * 6, 5, i % 3, f"{i % 3}/{i}_aggs.csv") for i in range(40)], schema).coalesce(1)
+    context = spark.sparkContext
+    for group in ("new", "again"):
+        context.setJobGroup(group, group)
+        incremental._publish(files, str(tmp_path))
+        tracker = context.statusTracker()
+        stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+        assert max(s.numTasks for s in stages if s) >= context.defaultParallelism > 1
+        assert rows_of(incremental._named_summaries(spark, str(tmp_path))) == rows_of(files)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(list(tmp_path.glob("*/*_aggs.csv"))) == 40
