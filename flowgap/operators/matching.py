@@ -31,8 +31,13 @@ def _told_and_asked(packets: DataFrame, tells: dict[str, Column], at: Column, as
     return packets.select("capture_id", "stream", F.inline(F.array(told, asked)))
 
 
-def _covering(packets: DataFrame, port: int | None, tells: dict[str, Column], largest: dict[str, bool]) -> DataFrame:
-    """Per distinct segment (``MATCH_KEY``), extremes of ``tells`` over the other side's packets with a higher ACK number."""
+def _covering(packets: DataFrame, port: int | None, tells: dict[str, Column], largest: dict[str, bool],
+              marks: dict[str, Column] | None = None) -> DataFrame:
+    """Per distinct segment (``MATCH_KEY``), extremes of ``tells`` over the other side's packets with a higher ACK number.
+
+    ``marks`` are further columns, each true where it holds for one of the packets that make up the segment.
+    """
+    marks = marks or {}
     segments = packets if port is None else packets.filter(remote_port() == F.lit(port))
     # Segments are dealt over parts by time, as many may share one number.
     part = part_of("timestamp_us")
@@ -42,10 +47,13 @@ def _covering(packets: DataFrame, port: int | None, tells: dict[str, Column], la
     found = extremes_among(rows, KEYS, largest, above=True).withColumnsRenamed({"dir": "sent", "pos": "seqnum"})
     place = ["capture_id", "stream", "sent", "seqnum", "part"]
     # Copies are dropped where the join needs the segments, so that these are shuffled and sorted once.
-    before = F.lag(F.struct("timestamp_us")).over(Window.partitionBy(*place).orderBy("timestamp_us"))
-    once = segments.select(*MATCH_KEY, part.alias("part")).withColumn("_before", before).filter(
-        ~F.col("_before").eqNullSafe(F.struct("timestamp_us")))
-    return once.join(found, place).select(*MATCH_KEY, *tells)
+    in_time = Window.partitionBy(*place).orderBy("timestamp_us")
+    before = F.lag(F.struct("timestamp_us")).over(in_time)
+    alike = in_time.rangeBetween(Window.currentRow, Window.currentRow)
+    once = segments.select(*MATCH_KEY, part.alias("part"), *[mark.alias(name) for name, mark in marks.items()]).select(
+        *MATCH_KEY, "part", before.alias("_before"), *[F.max(name).over(alike).alias(name) for name in marks],
+    ).filter(~F.col("_before").eqNullSafe(F.struct("timestamp_us")))
+    return once.join(found, place).select(*MATCH_KEY, *tells, *marks)
 
 
 def match_acks(packets: DataFrame, port: int | None = None) -> DataFrame:
@@ -63,6 +71,12 @@ def match_acks(packets: DataFrame, port: int | None = None) -> DataFrame:
     return _covering(packets, port, {"ack_ts_us": F.col("timestamp_us")}, {"ack_ts_us": False})
 
 
+def match_acks_marked(packets: DataFrame, port: int) -> DataFrame:
+    """:func:`match_acks` of all segments, with ``at_port``: true for those that it returns with ``port``."""
+    return _covering(packets, None, {"ack_ts_us": F.col("timestamp_us")}, {"ack_ts_us": False},
+                     {"at_port": remote_port() == F.lit(port)})
+
+
 def ack_envelope(packets: DataFrame) -> DataFrame:
     """Per segment, the smallest covering ACK number and the latest covering ACK time.
 

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgap.operators import gaps as G
-from flowgap.operators.matching import match_acks
-from flowgap.operators.scans import TIME_BUCKET_BITS
-from flowgap.plans.packets import late_rows
-from flowgap.plans.reduction import forward_gap_rows
+from flowgap.operators.matching import match_acks, match_acks_marked
+from flowgap.operators.scans import FRAME_BUCKET_BITS, TIME_BUCKET_BITS, neighbour
+from flowgap.plans.reduction import SERVICE_PORT
 from flowgap.session import materialize, output_dir
 from flowgap.sources import tables
 
@@ -242,34 +241,37 @@ def stream_profile(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def capture_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per capture: stored and distinct rows, late rows, rows without endpoints, failed checks, summarised connections."""
-    stored = tables.packets(spark, data_dir)
-    # One row per packet with its number of stored copies (copies are identical rows).
-    pk = stored.groupBy("capture_id", "frame_no").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("src").alias("src"),
-        F.first("stream").alias("stream"),
-        F.first("timestamp_us").alias("timestamp_us"),
+    stored = tables.packets(spark, data_dir, ["frame_no", *MATCH_INPUT, "src"])
+    # Copies of a packet share its frame_no, so each row's predecessor tells whether it is one, and whether it is late.
+    frame = F.struct("frame_no")
+    placed = neighbour(
+        stored.select("capture_id", "stream", "frame_no", "timestamp_us", F.col("src").isNull().alias("_bare"), frame.alias("frame")),
+        ["capture_id"], ["frame_no"], ["frame", "timestamp_us"], F.shiftright("frame_no", FRAME_BUCKET_BITS),
+        following=False, prefix="prev_",
+    ).withColumn("_new", ~F.col("prev_frame").eqNullSafe(F.col("frame")))
+    streams = placed.groupBy(*CONNECTION).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if("_new").alias("n_packets"),
+        F.count_if(F.col("_new") & (F.col("timestamp_us") < F.col("prev_timestamp_us"))).alias("n_late"),
+        F.count_if(F.col("_new") & F.col("_bare")).alias("n_no_endpoints"),
     )
-    base = pk.groupBy("capture_id").agg(
-        F.sum("copies").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_packets"),
-        F.count_if(F.col("src").isNull()).alias("n_no_endpoints"),
-        F.count_distinct("stream").alias("n_streams"),
+    base = streams.groupBy("capture_id").agg(
+        *[F.sum(c).alias(c) for c in ("n_rows", "n_packets", "n_late", "n_no_endpoints")],
+        F.count_if(F.col("stream").isNotNull() & (F.col("n_packets") > 0)).alias("n_streams"),
     )
-    late = late_rows(pk)
-    failed = check_sequences(G.backward_gaps(match_acks(stored.select(*MATCH_INPUT), None))).groupBy(
-        "capture_id").agg(F.count_if(~F.col("passed")).alias("n_failed_check"))
+    # Both kinds of gaps come from one match.
+    matched = materialize(match_acks_marked(stored, SERVICE_PORT))
+    failed = check_sequences(G.backward_gaps(matched)).groupBy("capture_id").agg(F.count_if(~F.col("passed")).alias("n_failed_check"))
     captures = tables.capture_files(spark, data_dir)
     # A connection has a summary exactly when it has a forward gap row.
-    summarised = forward_gap_rows(stored.select(*MATCH_INPUT)).select(*CONNECTION).distinct().groupBy("capture_id").agg(
+    summarised = G.forward_gaps(matched.filter("at_port")).select(*CONNECTION).distinct().groupBy("capture_id").agg(
         F.count(F.lit(1)).alias("n_summarised")
     )
     listed = captures.select("capture_id").distinct().withColumn("listed", F.lit(True))
     return (
-        base.join(late, "capture_id", "left")
+        base
         .join(failed, "capture_id", "left").join(summarised, "capture_id", "left").join(listed, "capture_id", "left")
         .select(
-            "capture_id", "n_rows", "n_packets", F.coalesce("n_late", F.lit(0)).alias("n_late"), "n_no_endpoints",
+            "capture_id", "n_rows", "n_packets", "n_late", "n_no_endpoints",
             "n_streams", F.coalesce("n_failed_check", F.lit(0)).alias("n_failed_check"),
             F.coalesce("n_summarised", F.lit(0)).alias("n_summarised"),
             F.coalesce("listed", F.lit(False)).alias("listed"),

@@ -10,7 +10,6 @@ from flowgap.operators import connections as C
 from flowgap.operators import gaps as G
 from flowgap.operators import matching as M
 from flowgap.operators import packets as P
-from flowgap.operators.scans import FRAME_BUCKET_BITS, neighbour
 from flowgap.session import output_dir
 from flowgap.sources import tables
 from flowgap.sources.catalog import distinct_captures, experiment_params
@@ -203,12 +202,3 @@ def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "lbw", "n_captures", "n_streams", F.coalesce("n_ack_numbers", F.lit(0)).alias("n_ack_numbers"),
         "n_packets",
     )
-
-
-def late_rows(packets: DataFrame) -> DataFrame:
-    """Per capture, distinct packets timed earlier than the packet with the next lower frame_no."""
-    prev = neighbour(
-        packets.select("capture_id", "frame_no", "timestamp_us"), ["capture_id"], ["frame_no"], ["timestamp_us"],
-        F.shiftright("frame_no", FRAME_BUCKET_BITS), following=False, prefix="prev_",
-    )
-    return prev.groupBy("capture_id").agg(F.count_if(F.col("timestamp_us") < F.col("prev_timestamp_us")).alias("n_late"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from flowgap.operators.gaps import distinct_sequence_advance, sequence_advance
-from flowgap.operators.matching import match_acks
+from flowgap.operators.matching import match_acks, match_acks_marked
 from flowgap.operators.scans import PARTS, extreme_beyond, extremes_beyond, neighbour, part_of, running_index
 from pyspark.sql import functions as F
 
@@ -86,3 +86,13 @@ def test_several_extremes_take_one_scan(spark):
     both = extremes_beyond(values, queries, ["k"], {"low": False, "high": True}, above=True, bucket_bits=4)
     want = [(1, p, min(x for x in range(0, 90, 7) if x > p), max(x * 37 % 101 for x in range(0, 90, 7) if x > p)) for p in range(0, 84, 2)]
     assert sorted(map(tuple, both.collect())) == want
+
+
+def test_one_match_tells_the_segments_of_a_port(spark):
+    rows = [(1, 0, t, t % 3 > 0, 9 * t % 40, t, *((1024, 7) if t % 2 else (7, 1024))) for t in range(60)]
+    packets = spark.createDataFrame(rows + rows[:20], "capture_id bigint, stream bigint, timestamp_us bigint, sent boolean, "
+                                                      "seqnum bigint, acknum bigint, src_port int, dst_port int")
+    marked = match_acks_marked(packets, 1024)
+    assert sorted(marked.drop("at_port").collect()) == sorted(match_acks(packets).collect())
+    one = sorted(marked.filter("at_port").drop("at_port").collect())
+    assert one == sorted(match_acks(packets, 1024).collect()) and 0 < len(one) < marked.count()
