@@ -6,9 +6,10 @@ import io
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from flowgap.sources.npz import ELEMENTS_PER_FRAME, _elements, read_npz
+from flowgap.sources.npz import ELEMENTS_PER_FRAME, _decode_archives, _elements, read_npz
 
 FIELDS = [("timestamp", "i8"), ("stream", "i8"), ("sent", "?"), ("seqnum", "i8"), ("ack", "?"), ("acknum", "i8"),
           ("src", "S15"), ("dst", "S15"), ("src_port", "i8"), ("dst_port", "i8")]
@@ -54,3 +55,16 @@ def test_memory_stays_flat_as_an_archive_grows():
         peaks.append(tracemalloc.get_traced_memory()[1])
         tracemalloc.stop()
     assert peaks[1] < 1.2 * peaks[0]
+
+
+def test_packed_archives_are_not_copied():
+    length, stored = 24 * ELEMENTS_PER_FRAME, io.BytesIO()
+    np.savez(stored, packets=np.zeros(length, FIELDS))
+    batch = pa.RecordBatch.from_pydict({"path": ["file:/x/5.npz"], "content": [stored.getvalue()]})
+    size = stored.tell()
+    del stored
+    tracemalloc.start()
+    assert sum(x.num_rows for x in _decode_archives(iter([batch]))) == length
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < size / 2
