@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flowgap.operators.packets import remote_port
 from flowgap.operators.scans import extremes_among, part_of
+from flowgap.session import spread
 
 KEYS = ["capture_id", "stream", "dir"]
 MATCH_KEY = ["capture_id", "stream", "timestamp_us", "seqnum", "sent"]
@@ -50,7 +51,8 @@ def _covering(packets: DataFrame, port: int | None, tells: dict[str, Column], la
     in_time = Window.partitionBy(*place).orderBy("timestamp_us")
     before = F.lag(F.struct("timestamp_us")).over(in_time)
     alike = in_time.rangeBetween(Window.currentRow, Window.currentRow)
-    once = segments.select(*MATCH_KEY, part.alias("part"), *[mark.alias(name) for name, mark in marks.items()]).select(
+    dealt = spread(segments.select(*MATCH_KEY, part.alias("part"), *[mark.alias(name) for name, mark in marks.items()]), *place)
+    once = dealt.select(
         *MATCH_KEY, "part", before.alias("_before"), *[F.max(name).over(alike).alias(name) for name in marks],
     ).filter(~F.col("_before").eqNullSafe(F.struct("timestamp_us")))
     return once.join(found, place).select(*MATCH_KEY, *tells, *marks)

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 _LOCAL_FALLBACK: dict[int, str] = {}
 # Layout version of stored job outputs; a new layout never reads state written by an older one.
 OUTPUT_LAYOUT = "layout-3"
+# Stored bytes per task of a large shuffle: about a million packets.
+TASK_BYTES = 8 << 20
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -74,3 +76,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` shuffled by ``keys`` over more tasks than the session's number, where the files it reads are large.
+
+    Steps that sort or count by ``keys`` then follow without another shuffle, and the memory of
+    one task does not grow with the input. Small input is left as it is.
+    """
+    spark = df.sparkSession
+    fs, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    paths = [fs.Path(file) for file in df.inputFiles()]
+    parts = sum(path.getFileSystem(conf).getFileStatus(path).getLen() for path in paths) // TASK_BYTES
+    return df.repartition(parts, *keys) if parts > int(spark.conf.get("spark.sql.shuffle.partitions")) else df

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from statistics import median
 
+from flowgap import session
 from flowgap.operators.selection import modes, modes_and_medians
 
 
@@ -33,3 +34,15 @@ def test_modes_and_medians_equal_direct_ones(spark):
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "k bigint, a bigint")
     assert modes_and_medians(empty, ["k"], ["a"]).collect() == modes(empty, ["k"], ["a"]).collect() == []
+
+
+def test_large_files_are_spread_over_more_tasks(spark, tmp_path, monkeypatch):
+    spark.range(20_000).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    assert session.spread(rows, "id") is rows
+    monkeypatch.setattr(session, "TASK_BYTES", 2000)
+    parts = session.spread(rows, "id").rdd.getNumPartitions()
+    assert parts > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.range(20_000, 60_000).write.mode("append").parquet(f"{tmp_path}/rows")
+    grown = spark.read.parquet(f"{tmp_path}/rows").filter("id >= 0")
+    assert session.spread(grown, "id").rdd.getNumPartitions() > 2 * parts
