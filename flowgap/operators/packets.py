@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowgap.session import spread
+
 PACKET_KEY = ["capture_id", "frame_no"]
 CONNECTION = ["capture_id", "stream"]
 
@@ -23,7 +25,7 @@ def distinct_packets(packets: DataFrame, key: list[str] = PACKET_KEY) -> DataFra
     nothing, in memory that grows with the file.
     """
     copies = Window.partitionBy(*key).orderBy("frame_no")
-    return packets.withColumn("_copy", F.lag(F.lit(1)).over(copies)).filter("_copy is null").drop("_copy")
+    return spread(packets, *key).withColumn("_copy", F.lag(F.lit(1)).over(copies)).filter("_copy is null").drop("_copy")
 
 
 def remote_port(sent: Column | str = "sent") -> Column:
