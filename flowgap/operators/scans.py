@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowgap.session import spread
+
 # Sequence and ACK numbers are 32-bit; 2^16 buckets of 2^16 positions each.
 SEQ_BUCKET_BITS = 16
 # Time slices of 2^20 microseconds (about one second): rows per slice are
@@ -124,7 +126,7 @@ def _beyond(points: DataFrame, rows: DataFrame, keys: list[str], largest: dict[s
     carry = per_bucket.select(*keys, "_b", *so_far(keys, "_b"))
     picks = [(F.greatest if top else F.least)(f"pos_{c}", f"_b_{c}").alias(c) for c, top in largest.items()]
     return (
-        points.withColumn("_b", bucket).select(*keys, "_b", "pos", "_q", *so_far([*keys, "_b"], "pos"))
+        spread(points.withColumn("_b", bucket), *keys, "_b").select(*keys, "_b", "pos", "_q", *so_far([*keys, "_b"], "pos"))
         .filter(F.col("_q").isNotNull())
         .join(carry, [*keys, "_b"], "left")
         .select(*keys, "pos", *picks, "_q")
@@ -190,7 +192,9 @@ def neighbour(
     shift = F.lead if following else F.lag
     facing = F.lag if following else F.lead
     # A bucket that is never null: the join below would filter nulls on one side only, and both sides could not share one shuffle.
-    d = df.withColumn(b, F.coalesce(bucket, F.lit(NO_BUCKET))).select(
+    d = df.withColumn(b, F.coalesce(bucket, F.lit(NO_BUCKET)))
+    # The first level holds all rows; the others one per bucket.
+    d = (d if _level else spread(d, *keys, b)).select(
         "*",
         *[shift(v).over(w_in).alias(nb + v) for v in values],
         shift(F.lit(1)).over(w_in).isNull().alias(edge),
