@@ -85,7 +85,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     one task does not grow with the input. Small input is left as it is.
     """
     spark = df.sparkSession
-    fs, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
-    paths = [fs.Path(file) for file in df.inputFiles()]
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    # Spark lists its files as encoded addresses.
+    paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file)) for file in df.inputFiles()]
     parts = sum(path.getFileSystem(conf).getFileStatus(path).getLen() for path in paths) // TASK_BYTES
     return df.repartition(parts, *keys) if parts > int(spark.conf.get("spark.sql.shuffle.partitions")) else df
